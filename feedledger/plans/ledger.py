@@ -22,11 +22,18 @@ from feedledger.sources.tables import Tables
 class Ledger:
     """Cleansed frames and facts over one folder of delivered tables."""
 
-    def __init__(self, spark: SparkSession, folder: str, tables: dict[str, DataFrame] | None = None):
+    def __init__(self, spark: SparkSession, folder: str, tables: dict[str, DataFrame] | None = None,
+                 dimensions: Ledger | None = None):
+        """``tables`` replaces delivered tables by name (for example with one
+        micro-batch); ``dimensions`` shares another ledger's already checked
+        dimensions instead of checking them again."""
         self.spark = spark
         self.folder = folder
         self._tables = Tables(spark, folder)
         self._overrides = dict(tables or {})
+        if dimensions is not None:
+            for name in ("sites", "tariffs", "schemes", "routes"):
+                self.__dict__[name] = getattr(dimensions, name)
 
     def table(self, name: str) -> DataFrame:
         """A delivered table, or a replacement given at construction."""
