@@ -41,29 +41,38 @@ def repaired_duration(reported: Column, entry: Column, exit_: Column, flip_negat
     return duration.cast("int"), outcome
 
 
-def gross_from_net(net: Column, discounted_net: Column, vat_rate=VAT_RATE) -> dict[str, Column]:
+def gross_from_net_steps(net: str, discounted_net: str, vat_rate=VAT_RATE) -> list[dict[str, Column]]:
     """All nine money and rate fields from a net charge and a discounted net.
 
-    Rounds after each step, in this order: gross; discount (NULL when the
-    net is 0); discounted gross and amount paid; VAT inside the discounted
-    gross; net paid; net charge; net discount.
+    Returned as dependency levels, to apply with successive ``withColumns``
+    so every step refers to the previous one by name.  Rounds after each
+    step, in this order: gross; discount (NULL when the net is 0); discounted
+    gross and amount paid; VAT inside the discounted gross; net paid; net
+    charge; net discount.
     """
     divisor = dec(1 + vat_rate)
-    gross = r2(net * divisor)
-    discount = r2(gross * (net - discounted_net) / F.nullif(net, dec("0.00")))
-    discounted = (gross - discount).cast(MONEY)
-    vat = vat_within(discounted, vat_rate)
-    return {
-        "gross_charge": gross,
-        "discount_amount": discount,
-        "discounted_gross": discounted,
-        "vat_rate": dec(vat_rate).cast(RATE),
-        "vat_amount": vat,
-        "net_charge": (gross - vat_within(gross, vat_rate)).cast(MONEY),
-        "net_discount_amount": (discount - vat_within(discount, vat_rate)).cast(MONEY),
-        "net_amount_paid": (discounted - vat).cast(MONEY),
-        "amount_paid": discounted,
-    }
+    n, d = F.col(net), F.col(discounted_net)
+    return [
+        {"gross_charge": r2(n * divisor)},
+        {"discount_amount": r2(F.col("gross_charge") * (n - d) / F.nullif(n, dec("0.00")))},
+        {"discounted_gross": (F.col("gross_charge") - F.col("discount_amount")).cast(MONEY)},
+        {
+            "amount_paid": F.col("discounted_gross"),
+            "vat_rate": dec(vat_rate).cast(RATE),
+            "vat_amount": vat_within(F.col("discounted_gross"), vat_rate),
+            "net_charge": (F.col("gross_charge") - vat_within(F.col("gross_charge"), vat_rate)).cast(MONEY),
+            "net_discount_amount": (F.col("discount_amount")
+                                    - vat_within(F.col("discount_amount"), vat_rate)).cast(MONEY),
+        },
+        {"net_amount_paid": (F.col("discounted_gross") - F.col("vat_amount")).cast(MONEY)},
+    ]
+
+
+def apply_steps(df, steps):
+    """Apply dependency levels of column expressions in order."""
+    for level in steps:
+        df = df.withColumns(level)
+    return df
 
 
 def nets_from_gross(gross: Column, discount: Column, paid: Column, vat_rate=VAT_RATE) -> dict[str, Column]:

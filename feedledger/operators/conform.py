@@ -19,7 +19,8 @@ from feedledger.functions.money import dec, money_text, to_money
 from feedledger.functions.text import method_snake, method_upper, method_with_sentinel
 from feedledger.functions.times import parse_time
 from feedledger.operators.cleanse import (
-    gross_from_net, nets_from_gross, repaired_duration, void_inverted_exit,
+    MISSING, REPORTED, apply_steps, gross_from_net_steps, nets_from_gross, repaired_duration,
+    void_inverted_exit,
 )
 from feedledger.operators.dedupe import dedupe_earliest
 from feedledger.operators.dimensions import resolve_sites
@@ -88,21 +89,7 @@ def cleanse_parktech(raw: DataFrame, sites: DataFrame, vat_rate=VAT_RATE) -> Dat
     """
     spec = PARKTECH_FEED
     entry, exit_, paid = _times(spec)
-    gross = to_money(F.col("gross_charge"))
-    discount = to_money(F.col("discount_amount"))
-    amount = to_money(F.col("amount_paid"))
-    money = {
-        "gross_charge": gross,
-        "discount_amount": discount,
-        "discounted_gross": to_money(F.col("discounted_charge")),
-        "vat_rate": F.col("vat_rate").try_cast(RATE),
-        "vat_amount": to_money(F.col("vat_amount")),
-        "amount_paid": amount,
-        **nets_from_gross(gross, discount, amount, vat_rate),
-    }
-    known = gross.isNotNull()
-    duration = F.col("duration_minutes").try_cast("int")
-    staged = dedupe_earliest(raw, spec).select(
+    parsed = dedupe_earliest(raw, spec).select(
         F.col("transaction_id"),
         F.col("site_id").alias("_feed_site_key"),
         F.col("vrm"),
@@ -110,20 +97,38 @@ def cleanse_parktech(raw: DataFrame, sites: DataFrame, vat_rate=VAT_RATE) -> Dat
         entry.alias("entry_timestamp"),
         exit_.alias("exit_timestamp"),
         paid.alias("transaction_time"),
-        duration.alias("duration_minutes"),
+        F.col("duration_minutes").try_cast("int").alias("duration_minutes"),
         _null("int").alias("paid_duration_minutes"),
         method_with_sentinel(F.col("payment_method")).alias("payment_method"),
         F.col("card_scheme"),
         F.col("discount_code"),
         F.col("product_id"),
-        *[F.when(known, money[c]).alias(c) for c in FINANCIAL_COLUMNS],
+        to_money(F.col("gross_charge")).alias("_gross"),
+        to_money(F.col("discount_amount")).alias("_discount"),
+        to_money(F.col("discounted_charge")).alias("_discounted"),
+        F.col("vat_rate").try_cast(RATE).alias("_vat_rate"),
+        to_money(F.col("vat_amount")).alias("_vat"),
+        to_money(F.col("amount_paid")).alias("_paid"),
         F.col("psp"), F.col("acquirer"), F.col("psp_reference"),
         F.lit(spec.provider).alias("provider"),
         F.col("_ingested_at"), F.col("_source_file"),
         F.col("gross_charge").alias("_raw_gross_charge"),
         F.col("amount_paid").alias("_raw_amount_paid"),
-        F.when(duration.isNotNull(), F.lit("reported")).otherwise(F.lit("missing")).alias("_duration_outcome"),
     )
+    known = F.col("_gross").isNotNull()
+    money = {
+        "gross_charge": F.col("_gross"),
+        "discount_amount": F.col("_discount"),
+        "discounted_gross": F.col("_discounted"),
+        "vat_rate": F.col("_vat_rate"),
+        "vat_amount": F.col("_vat"),
+        "amount_paid": F.col("_paid"),
+        **nets_from_gross(F.col("_gross"), F.col("_discount"), F.col("_paid"), vat_rate),
+    }
+    staged = parsed.withColumns({
+        **{c: F.when(known, money[c]) for c in FINANCIAL_COLUMNS},
+        "_duration_outcome": F.when(F.col("duration_minutes").isNotNull(), F.lit(REPORTED)).otherwise(F.lit(MISSING)),
+    })
     return resolve_sites(staged, sites, "_feed_site_key", spec.site_map_key)
 
 
@@ -133,33 +138,33 @@ def cleanse_vendpark(raw: DataFrame, sites: DataFrame, vat_rate=VAT_RATE) -> Dat
     recomputed, not trusted)."""
     spec = VENDPARK_FEED
     entry, exit_, paid = _times(spec)
-    kept_exit = void_inverted_exit(entry, exit_)
-    duration, outcome = repaired_duration(F.col("stay_minutes"), entry, kept_exit, flip_negative=False)
-    money = gross_from_net(to_money(F.col("net_charge")), to_money(F.col("discounted_net")), vat_rate)
-    staged = raw.select(
+    parsed = raw.select(
         F.col("txn_ref").alias("transaction_id"),
         F.col("car_park_slug").alias("_feed_site_key"),
         F.col("vrm"),
         _null("string").alias("ticket_number"),
         entry.alias("entry_timestamp"),
-        kept_exit.alias("exit_timestamp"),
+        exit_.alias("_parsed_exit"),
         paid.alias("transaction_time"),
-        duration.alias("duration_minutes"),
         _null("int").alias("paid_duration_minutes"),
         method_snake(F.col("payment_type")).alias("payment_method"),
         F.col("card_scheme"),
         F.col("discount_code"),
         F.col("product_id"),
-        *[money[c].alias(c) for c in FINANCIAL_COLUMNS],
+        to_money(F.col("net_charge")).alias("_net"),
+        to_money(F.col("discounted_net")).alias("_discounted_net"),
         F.col("psp"), F.col("acquirer"), F.col("psp_reference"),
         F.lit(spec.provider).alias("provider"),
         F.col("_ingested_at"), F.col("_source_file"),
         F.col("amount_paid").alias("_raw_amount_paid"),
         F.col("vat_amount").alias("_raw_vat_amount"),
         F.col("stay_minutes").alias("_raw_duration"),
-        exit_.alias("_parsed_exit"),
-        outcome.alias("_duration_outcome"),
     )
+    voided = parsed.withColumn("exit_timestamp", void_inverted_exit(F.col("entry_timestamp"), F.col("_parsed_exit")))
+    duration, outcome = repaired_duration(F.col("_raw_duration"), F.col("entry_timestamp"),
+                                          F.col("exit_timestamp"), flip_negative=False)
+    repaired = voided.withColumns({"duration_minutes": duration, "_duration_outcome": outcome})
+    staged = apply_steps(repaired, gross_from_net_steps("_net", "_discounted_net", vat_rate))
     return resolve_sites(staged, sites, "_feed_site_key", spec.site_map_key)
 
 
@@ -175,20 +180,7 @@ def cleanse_easyentry(raw: DataFrame, sites: DataFrame, tariffs: DataFrame, vat_
     durations flipped, prepaid minutes looked up from the price bought."""
     spec = EASYENTRY_FEED
     entry, exit_, paid = _times(spec)
-    duration, outcome = repaired_duration(F.col("duration_mins"), entry, exit_, flip_negative=True)
-    gross = money_text(F.col("full_price"))
-    discounted = money_text(F.col("discounted_price"))
-    discount = (gross - discounted).cast(MONEY)
-    money = {
-        "gross_charge": gross,
-        "discount_amount": discount,
-        "discounted_gross": discounted,
-        "vat_rate": (F.col("vat_pct").try_cast("decimal(10,4)") / 100).cast(RATE),
-        "vat_amount": money_text(F.col("tax_amount")),
-        "amount_paid": money_text(F.col("charged")),
-        **nets_from_gross(gross, discount, discounted, vat_rate),
-    }
-    staged = raw.select(
+    parsed = raw.select(
         F.col("id").alias("transaction_id"),
         F.col("site_uuid").alias("_feed_site_key"),
         _null("string").alias("vrm"),
@@ -196,18 +188,28 @@ def cleanse_easyentry(raw: DataFrame, sites: DataFrame, tariffs: DataFrame, vat_
         entry.alias("entry_timestamp"),
         exit_.alias("exit_timestamp"),
         paid.alias("transaction_time"),
-        duration.alias("duration_minutes"),
         method_upper(F.col("payment_method")).alias("payment_method"),
         F.col("card_scheme"),
         F.col("discount_code"),
         F.col("product_id"),
-        *[money[c].alias(c) for c in FINANCIAL_COLUMNS],
+        money_text(F.col("full_price")).alias("gross_charge"),
+        money_text(F.col("discounted_price")).alias("discounted_gross"),
+        (F.col("vat_pct").try_cast("decimal(10,4)") / 100).cast(RATE).alias("vat_rate"),
+        money_text(F.col("tax_amount")).alias("vat_amount"),
+        money_text(F.col("charged")).alias("amount_paid"),
         F.col("psp"), F.col("acquirer"), F.col("psp_reference"),
         F.lit(spec.provider).alias("provider"),
         F.col("_ingested_at"), F.col("_source_file"),
         F.col("duration_mins").alias("_raw_duration"),
-        outcome.alias("_duration_outcome"),
     )
+    duration, outcome = repaired_duration(F.col("_raw_duration"), F.col("entry_timestamp"),
+                                          F.col("exit_timestamp"), flip_negative=True)
+    staged = parsed.withColumns({
+        "duration_minutes": duration,
+        "_duration_outcome": outcome,
+        "discount_amount": (F.col("gross_charge") - F.col("discounted_gross")).cast(MONEY),
+    }).withColumns(nets_from_gross(F.col("gross_charge"), F.col("discount_amount"),
+                                   F.col("discounted_gross"), vat_rate))
     located = resolve_sites(staged, sites, "_feed_site_key", spec.site_map_key)
     bands = price_band_lookup(tariffs)
     priced = located.join(

@@ -18,9 +18,15 @@ from feedledger.specs import SITE_KEY_COLUMNS
 BROADCAST_ROW_LIMIT = 200_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``."""
-    rows = df.limit(max_rows + 1).count()
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                      source: DataFrame | None = None) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
+
+    ``source`` is a table ``df`` derives from with no more rows than it (for
+    example before a ``distinct``); counting that instead avoids running the
+    derivation just to size it.
+    """
+    rows = (source if source is not None else df).limit(max_rows + 1).count()
     return F.broadcast(df) if rows <= max_rows else df
 
 
@@ -37,11 +43,15 @@ def prepare_sites(site_map: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> D
     ``easyentry_uuid`` would multiply fact rows in the site join, so it raises
     ``ValueError``.  The result is broadcast-hinted when its size allows.
     """
-    checks = site_map.agg(
-        F.count(F.lit(1)).alias("rows"),
-        *[(F.count(k) - F.count_distinct(k)).alias(k) for k in SITE_KEY_COLUMNS],
-    ).first()
-    repeated = [k for k in SITE_KEY_COLUMNS if checks[k]]
+    keys = site_map.select(*SITE_KEY_COLUMNS).limit(max_rows + 1).collect()
+    small = len(keys) <= max_rows
+    if small:
+        # A bounded table: check the keys where they already are.
+        repeated = [k for i, k in enumerate(SITE_KEY_COLUMNS)
+                    if _has_repeats(row[i] for row in keys)]
+    else:
+        counts = site_map.agg(*[(F.count(k) - F.count_distinct(k)).alias(k) for k in SITE_KEY_COLUMNS]).first()
+        repeated = [k for k in SITE_KEY_COLUMNS if counts[k]]
     if repeated:
         raise ValueError(f"site map repeats provider keys in: {', '.join(repeated)}")
     typed = site_map.select(
@@ -49,7 +59,18 @@ def prepare_sites(site_map: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> D
         "site_type", "payment_type", _int_text("open_hour"), _int_text("close_hour"),
         "ticket_prefix", *SITE_KEY_COLUMNS,
     )
-    return F.broadcast(typed) if checks["rows"] <= max_rows else typed
+    return F.broadcast(typed) if small else typed
+
+
+def _has_repeats(values) -> bool:
+    seen = set()
+    for v in values:
+        if v is None:
+            continue
+        if v in seen:
+            return True
+        seen.add(v)
+    return False
 
 
 def site_lookup(sites: DataFrame, key: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedledger.functions.money import money_text, net_of, to_money
 from feedledger.functions.text import blank_to_null, method_snake, method_upper, method_with_sentinel
 from feedledger.functions.times import parse_time, utc_date
-from feedledger.operators.cleanse import gross_from_net as gross_from_net_columns
+from feedledger.operators.cleanse import apply_steps, gross_from_net_steps
 from feedledger.operators.conform import cleanse_easyentry, price_band_lookup, to_transactions
 from feedledger.operators.dedupe import dedupe_earliest
 from feedledger.operators.dimensions import site_lookup
@@ -214,13 +214,12 @@ def gross_from_net(spark: SparkSession, folder: str) -> DataFrame:
     pairs = raw.select(to_money(F.col("net_charge")).alias("net_charge"),
                        to_money(F.col("discounted_net")).alias("discounted_net"))
     pairs = pairs.where(F.col("net_charge").isNotNull() & F.col("discounted_net").isNotNull()).distinct()
-    money = gross_from_net_columns(F.col("net_charge"), F.col("discounted_net"))
-    return pairs.select(
-        "net_charge", "discounted_net", money["gross_charge"].alias("gross_charge"),
-        money["discount_amount"].alias("discount_amount"), money["discounted_gross"].alias("discounted_gross"),
-        money["vat_rate"].alias("vat_rate"), money["vat_amount"].alias("vat_amount"),
-        money["net_amount_paid"].alias("net_amount_paid"), money["net_charge"].alias("net_charge_out"),
-        money["net_discount_amount"].alias("net_discount_amount"), money["amount_paid"].alias("amount_paid"),
+    rebuilt = apply_steps(pairs.withColumnsRenamed({"net_charge": "_n", "discounted_net": "_d"}),
+                          gross_from_net_steps("_n", "_d"))
+    return rebuilt.select(
+        F.col("_n").alias("net_charge"), F.col("_d").alias("discounted_net"), "gross_charge",
+        "discount_amount", "discounted_gross", "vat_rate", "vat_amount", "net_amount_paid",
+        F.col("net_charge").alias("net_charge_out"), "net_discount_amount", "amount_paid",
     )
 
 

@@ -48,15 +48,18 @@ class Ledger:
 
     @cached_property
     def tariffs(self) -> DataFrame:
-        return bounded_broadcast(prepare_tariffs(self.table("tariff_bands")))
+        raw = self.table("tariff_bands")
+        return bounded_broadcast(prepare_tariffs(raw), source=raw)
 
     @cached_property
     def schemes(self) -> DataFrame:
-        return bounded_broadcast(prepare_schemes(self.table("discount_schemes")))
+        raw = self.table("discount_schemes")
+        return bounded_broadcast(prepare_schemes(raw), source=raw)
 
     @cached_property
     def routes(self) -> DataFrame:
-        return bounded_broadcast(prepare_routes(self.table("processor_routes")))
+        raw = self.table("processor_routes")
+        return bounded_broadcast(prepare_routes(raw), source=raw)
 
     # Current generation ----------------------------------------------------
     def parktech_wide(self) -> DataFrame:

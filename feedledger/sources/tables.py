@@ -30,10 +30,14 @@ class Tables:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._read: dict[str, DataFrame] = {}
         pin_utc(spark)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.folder, name)
+        # One read (file listing and footer schema) per table per instance.
+        if name not in self._read:
+            self._read[name] = read_table(self.spark, self.folder, name)
+        return self._read[name]
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
