@@ -274,9 +274,14 @@ def publish_monthly_periods(spark: SparkSession, folder: str, warehouse: Warehou
 
 # Late deliveries ---------------------------------------------------------------
 
+# Date patterns that label a delivery's run: one run per load day, per load
+# month, or a single run for everything delivered.
+RUN_PATTERNS = {"day": "yyyy-MM-dd", "month": "yyyy-MM", "all": "'all'"}
+
+
 def delivery_runs(tables: Tables, period: str = "month") -> list[str]:
-    """Run labels covering every delivery, in arrival order (day or month)."""
-    fmt = "yyyy-MM" if period == "month" else "yyyy-MM-dd"
+    """Run labels covering every delivery, in arrival order."""
+    fmt = RUN_PATTERNS[period]
     labels = _union([tables[s.table].select(F.date_format("_ingested_at", fmt).alias("run"))
                      for s in CURRENT_FEEDS]).distinct().orderBy("run")
     return [r[0] for r in labels.collect()]
@@ -290,7 +295,7 @@ def upsert_deliveries(spark: SparkSession, folder: str, warehouse: Warehouse, ru
     fact and writes the next version of the fact table
     (``<path>/version=<n>``); readers take the highest version.
     """
-    fmt = "yyyy-MM" if period == "month" else "yyyy-MM-dd"
+    fmt = RUN_PATTERNS[period]
     tables = Tables(spark, folder)
     path = warehouse.path(CONFORMED, "transactions_merged")
     current = None
