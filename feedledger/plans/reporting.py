@@ -106,14 +106,9 @@ def _grouping_counts(txns: DataFrame, groupings: dict[str, tuple[str, ...]], col
     ``grouping_id`` tells the sets apart, so a NULL value inside a grouping
     stays distinguishable from a column outside it.
     """
-    view = f"_grouping_counts_{abs(hash(tuple(groupings)))}"
-    txns.select(*columns).createOrReplaceTempView(view)
-    sets = ", ".join("(" + ", ".join(cols) + ")" for cols in groupings.values())
-    spark = txns.sparkSession
-    counted = spark.sql(
-        f"SELECT {', '.join(columns)}, grouping_id({', '.join(columns)}) AS _gid, count(*) AS rows "
-        f"FROM {view} GROUP BY GROUPING SETS ({sets})"
-    )
+    sets = [[F.col(c) for c in cols] for cols in groupings.values()]
+    counted = txns.groupingSets(sets, *columns).agg(
+        F.grouping_id(*columns).alias("_gid"), F.count(F.lit(1)).alias("rows"))
     name = F.lit(None).cast("string")
     for gname, cols in groupings.items():
         gid = sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in cols)
