@@ -54,16 +54,15 @@ def _times(spec: FeedSpec):
 
 
 def _project(df: DataFrame, schema) -> DataFrame:
-    cols = []
+    """Select ``schema``'s columns in order, typed, in a single projection."""
+    exprs = []
     for name, dtype in schema:
         if name == "_cleansed_at":
-            expr = F.current_timestamp()
-        elif name in _SITE_SOURCES:
-            expr = F.col(_SITE_SOURCES[name])
+            source = "current_timestamp()"
         else:
-            expr = F.col(name)
-        cols.append(expr.cast(dtype).alias(name))
-    return df.select(*cols)
+            source = f"`{_SITE_SOURCES.get(name, name)}`"
+        exprs.append(f"CAST({source} AS {dtype}) AS `{name}`")
+    return df.selectExpr(*exprs)
 
 
 def to_transactions(wide: DataFrame) -> DataFrame:
@@ -236,8 +235,17 @@ def conform_easyentry(raw: DataFrame, sites: DataFrame, tariffs: DataFrame) -> D
 
 
 def unify(*frames: DataFrame) -> DataFrame:
-    """Bag union by column name; no deduplication across providers."""
-    return reduce(DataFrame.unionByName, frames)
+    """Bag union of conformed frames; no deduplication across providers.
+
+    Conformed frames share one column order and type list (see
+    :func:`to_transactions`), so the union is positional; differing column
+    lists are rejected rather than silently misaligned.
+    """
+    first = frames[0].columns
+    for f in frames[1:]:
+        if f.columns != first:
+            raise ValueError("conformed frames must share one column order")
+    return reduce(DataFrame.union, frames)
 
 
 # --------------------------------------------------------------------------

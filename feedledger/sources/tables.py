@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedledger.session import pin_utc
+from feedledger.specs import delivered_schemas
+
+DELIVERED = delivered_schemas()
 
 REFERENCE_TABLES = ("site_map", "tariff_bands", "discount_schemes", "processor_routes")
 
@@ -19,9 +22,14 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One delivered table, read lazily so filters and projections push down."""
+    """One delivered table, read lazily so filters and projections push down.
+
+    Tables with a declared layout are read with it (no footer inference).
+    """
     pin_utc(spark)
-    return spark.read.parquet(table_path(folder, name))
+    declared = DELIVERED.get(name)
+    reader = spark.read.schema(declared) if declared else spark.read
+    return reader.parquet(table_path(folder, name))
 
 
 class Tables:

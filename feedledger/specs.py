@@ -186,6 +186,28 @@ PREPAY_TYPICAL_MINUTES = {1: 45, 2: 90, 3: 180, 4: 300, 5: 540, 6: 1080}
 PREPAY_DEFAULT_MINUTES = 90
 
 
+def _feed_ddl(columns) -> str:
+    return string_schema_ddl(columns) + ", `_source_file` string, `_ingested_at` timestamp"
+
+
+def delivered_schemas() -> dict[str, str]:
+    """Declared schemas of the delivered tables, by table name.
+
+    Tables are read with these instead of inferring a schema from file
+    footers: the layout is part of each provider's contract, and a file that
+    departs from it fails the read rather than silently changing types.
+    """
+    schemas = {spec.table: _feed_ddl(spec.columns) for spec in (*CURRENT_FEEDS, *LEGACY_FEEDS)}
+    schemas.update({
+        "site_map": string_schema_ddl(SITE_MAP_COLUMNS),
+        "tariff_bands": "canonical_site_id string, band int, max_minutes int, price decimal(10,2)",
+        "discount_schemes": ("discount_code string, product_id string, kind string, percent_off decimal(5,4), "
+                             "free_minutes int, badge_vehicle string"),
+        "processor_routes": "provider string, card_class string, psp string, acquirer string",
+    })
+    return schemas
+
+
 def schema_ddl(schema) -> str:
     """A (name, type) list as a Spark DDL string."""
     return ", ".join(f"{name} {dtype}" for name, dtype in schema)
