@@ -193,14 +193,16 @@ def publish_marts(fact: DataFrame, warehouse: Warehouse, legacy: bool = False) -
 
 
 def build_reporting_marts(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Publish the unified fact once, then the six marts built from it."""
     warehouse = warehouse or Warehouse(spark, run_dir(spark, "ledger"))
-    fact = publish_conformed(Ledger(spark, folder), warehouse)
+    fact = warehouse.publish(Ledger(spark, folder).transactions(), CONFORMED, UNIFIED)
     return publish_marts(fact, warehouse)
 
 
 def legacy_build_reporting_marts(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Publish the unified legacy fact once, then the five legacy marts."""
     warehouse = warehouse or Warehouse(spark, run_dir(spark, "ledger"))
-    fact = publish_legacy_conformed(Ledger(spark, folder), warehouse)
+    fact = warehouse.publish(Ledger(spark, folder).legacy_transactions(), CONFORMED, LEGACY_UNIFIED)
     return publish_marts(fact, warehouse, legacy=True)
 
 
@@ -297,12 +299,13 @@ def upsert_deliveries(spark: SparkSession, folder: str, warehouse: Warehouse, ru
     """
     fmt = RUN_PATTERNS[period]
     tables = Tables(spark, folder)
+    reference = Ledger(spark, folder)
     path = warehouse.path(CONFORMED, "transactions_merged")
     current = None
     for version, run in enumerate(runs, start=1):
         delivered = {s.table: tables[s.table].where(F.date_format("_ingested_at", fmt) == run)
                      for s in CURRENT_FEEDS}
-        batch = Ledger(spark, folder, tables=delivered).transactions()
+        batch = Ledger(spark, folder, tables=delivered, dimensions=reference).transactions()
         merged = merge_transactions(current, batch)
         merged.write.mode("overwrite").parquet(f"{path}/version={version}")
         current = spark.read.parquet(f"{path}/version={version}")
