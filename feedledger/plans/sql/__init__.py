@@ -15,3 +15,20 @@ def reference_sql(name: str) -> str:
 
 def available() -> list[str]:
     return sorted(p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql"))
+
+
+# References that read the canonical fact as a table named `transactions`.
+FACT_REFERENCES = ("revenue_by_site", "financial_summary", "payment_method_breakdown",
+                   "discount_analysis", "monthly_summary", "quality_report")
+PROVIDER_REFERENCES = ("conform_parktech", "conform_vendpark", "conform_easyentry")
+
+
+def reference_fact_sql() -> str:
+    """The canonical fact (without its run time) as the union of the three
+    provider references, over the delivered tables."""
+    return " UNION ALL ".join(f"SELECT * FROM ({reference_sql(name)}\n)" for name in PROVIDER_REFERENCES)
+
+
+def reference_over_delivered(name: str) -> str:
+    """A fact-level reference made to read the delivered tables directly."""
+    return f"WITH transactions AS ({reference_fact_sql()}) SELECT * FROM ({reference_sql(name)}\n)"

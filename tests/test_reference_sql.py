@@ -10,7 +10,7 @@ import duckdb
 import pytest
 
 from feedledger.plans import conforming, publishing
-from feedledger.plans.sql import available, reference_sql
+from feedledger.plans.sql import FACT_REFERENCES, PROVIDER_REFERENCES, available, reference_sql
 
 JOBS = {
     "normalise_payment_methods": conforming.normalise_payment_methods,
@@ -34,8 +34,8 @@ def _rows(records):
     return sorted((tuple(_norm(v) for v in r) for r in records), key=repr)
 
 
-def test_every_reference_has_a_job():
-    assert set(available()) == set(JOBS)
+def test_every_reference_is_tested():
+    assert set(available()) == set(JOBS) | set(FACT_REFERENCES) | set(PROVIDER_REFERENCES)
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
