@@ -21,14 +21,20 @@ def available() -> list[str]:
 FACT_REFERENCES = ("revenue_by_site", "financial_summary", "payment_method_breakdown",
                    "discount_analysis", "monthly_summary", "quality_report")
 PROVIDER_REFERENCES = ("conform_parktech", "conform_vendpark", "conform_easyentry")
+# References that read the legacy fact as a table named `legacy_transactions`.
+LEGACY_FACT_REFERENCES = ("legacy_monthly_summary",)
+LEGACY_PROVIDER_REFERENCES = ("legacy_conform_parktech", "legacy_conform_vendpark", "legacy_conform_easyentry")
 
 
-def reference_fact_sql() -> str:
+def reference_fact_sql(legacy: bool = False) -> str:
     """The canonical fact (without its run time) as the union of the three
     provider references, over the delivered tables."""
-    return " UNION ALL ".join(f"SELECT * FROM ({reference_sql(name)}\n)" for name in PROVIDER_REFERENCES)
+    names = LEGACY_PROVIDER_REFERENCES if legacy else PROVIDER_REFERENCES
+    return " UNION ALL ".join(f"SELECT * FROM ({reference_sql(name)}\n)" for name in names)
 
 
 def reference_over_delivered(name: str) -> str:
     """A fact-level reference made to read the delivered tables directly."""
-    return f"WITH transactions AS ({reference_fact_sql()}) SELECT * FROM ({reference_sql(name)}\n)"
+    legacy = name in LEGACY_FACT_REFERENCES
+    fact = "legacy_transactions" if legacy else "transactions"
+    return f"WITH {fact} AS ({reference_fact_sql(legacy)}) SELECT * FROM ({reference_sql(name)}\n)"

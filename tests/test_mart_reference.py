@@ -51,3 +51,11 @@ def test_mart_matches_reference(spark, data_root, reference_fact, name):
     if got != expected:
         seen = set(got)
         pytest.fail(f"rows differ, e.g. {[r for r in expected if r not in seen][:3]}")
+
+
+def test_legacy_monthly_summary_matches_reference(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    con = duck.connect(folder)
+    got = duck.rows(reporting.legacy_monthly_summary(spark, folder).collect())
+    expected = duck.rows(con.execute(reference_over_delivered("legacy_monthly_summary")).fetchall())
+    assert got == expected

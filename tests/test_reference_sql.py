@@ -10,7 +10,10 @@ import duckdb
 import pytest
 
 from feedledger.plans import conforming, publishing
-from feedledger.plans.sql import FACT_REFERENCES, PROVIDER_REFERENCES, available, reference_sql
+from feedledger.plans.sql import (
+    FACT_REFERENCES, LEGACY_FACT_REFERENCES, LEGACY_PROVIDER_REFERENCES, PROVIDER_REFERENCES, available,
+    reference_sql,
+)
 
 JOBS = {
     "normalise_payment_methods": conforming.normalise_payment_methods,
@@ -35,7 +38,8 @@ def _rows(records):
 
 
 def test_every_reference_is_tested():
-    assert set(available()) == set(JOBS) | set(FACT_REFERENCES) | set(PROVIDER_REFERENCES)
+    assert set(available()) == (set(JOBS) | set(FACT_REFERENCES) | set(PROVIDER_REFERENCES)
+                                | set(LEGACY_FACT_REFERENCES) | set(LEGACY_PROVIDER_REFERENCES))
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
