@@ -19,10 +19,11 @@ def available() -> list[str]:
 
 # References that read the canonical fact as a table named `transactions`.
 FACT_REFERENCES = ("revenue_by_site", "financial_summary", "payment_method_breakdown",
-                   "discount_analysis", "monthly_summary", "quality_report")
+                   "discount_analysis", "monthly_summary", "quality_report", "rate_stays",
+                   "price_gross", "price_net")
 PROVIDER_REFERENCES = ("conform_parktech", "conform_vendpark", "conform_easyentry")
 # References that read the legacy fact as a table named `legacy_transactions`.
-LEGACY_FACT_REFERENCES = ("legacy_monthly_summary",)
+LEGACY_FACT_REFERENCES = ("legacy_monthly_summary", "legacy_price")
 LEGACY_PROVIDER_REFERENCES = ("legacy_conform_parktech", "legacy_conform_vendpark", "legacy_conform_easyentry")
 
 

@@ -23,6 +23,9 @@ MARTS = {
     "discount_analysis": reporting.discount_analysis,
     "monthly_summary": reporting.monthly_summary,
     "quality_report": checks.quality_report,
+    "rate_stays": checks.rate_stays,
+    "price_gross": checks.price_gross,
+    "price_net": checks.price_net,
 }
 
 
@@ -53,9 +56,13 @@ def test_mart_matches_reference(spark, data_root, reference_fact, name):
         pytest.fail(f"rows differ, e.g. {[r for r in expected if r not in seen][:3]}")
 
 
-def test_legacy_monthly_summary_matches_reference(spark, data_root):
+@pytest.mark.parametrize("name", ["legacy_monthly_summary", "legacy_price"])
+def test_legacy_matches_reference(spark, data_root, name):
     folder = os.path.join(data_root, "sf0.01")
-    con = duck.connect(folder)
-    got = duck.rows(reporting.legacy_monthly_summary(spark, folder).collect())
-    expected = duck.rows(con.execute(reference_over_delivered("legacy_monthly_summary")).fetchall())
-    assert got == expected
+    jobs = {"legacy_monthly_summary": reporting.legacy_monthly_summary, "legacy_price": checks.legacy_price}
+    got = duck.rows(jobs[name](spark, folder).collect())
+    expected = duck.rows(duck.connect(folder).execute(reference_over_delivered(name)).fetchall())
+    assert len(got) == len(expected)
+    if got != expected:
+        seen = set(got)
+        pytest.fail(f"rows differ, e.g. {[r for r in expected if r not in seen][:3]}")
