@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedledger.operators.dimensions import bounded_broadcast
 from feedledger.specs import PARKTECH, TRANSACTION_SCHEMA
 
 _TIE_BREAK = [name for name, _ in TRANSACTION_SCHEMA
@@ -36,9 +37,23 @@ def _winners(rows: DataFrame, earliest_entry: bool) -> DataFrame:
 
 
 def merge_transactions(current: DataFrame | None, delivered: DataFrame) -> DataFrame:
-    """The fact after merging ``delivered`` rows into ``current``."""
-    rows = delivered if current is None else current.unionByName(delivered)
-    keyed = rows.where(F.col("transaction_id").isNotNull())
-    parktech = _winners(keyed.where(F.col("provider") == PARKTECH), earliest_entry=True)
-    others = _winners(keyed.where(F.col("provider") != PARKTECH), earliest_entry=False)
-    return parktech.unionByName(others).unionByName(rows.where(F.col("transaction_id").isNull()))
+    """The fact after merging ``delivered`` rows into ``current``.
+
+    Only keys the delivery touches are re-ranked: the current fact is split
+    by a semi- and an anti-join against the delivery's key set, so the
+    ranking shuffle moves the delivery and the rows it competes with, while
+    every untouched row passes through without moving.
+    """
+    keys = ["provider", "transaction_id"]
+    incoming = delivered.where(F.col("transaction_id").isNotNull())
+    unkeyed = delivered.where(F.col("transaction_id").isNull())
+    if current is None:
+        contested, untouched = incoming, None
+    else:
+        touched = bounded_broadcast(incoming.select(*keys).distinct())
+        contested = current.join(touched, keys, "left_semi").unionByName(incoming)
+        untouched = current.join(touched, keys, "left_anti")
+    parktech = _winners(contested.where(F.col("provider") == PARKTECH), earliest_entry=True)
+    others = _winners(contested.where(F.col("provider") != PARKTECH), earliest_entry=False)
+    merged = parktech.unionByName(others).unionByName(unkeyed)
+    return merged if untouched is None else merged.unionByName(untouched)

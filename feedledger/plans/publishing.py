@@ -305,7 +305,10 @@ def upsert_deliveries(spark: SparkSession, folder: str, warehouse: Warehouse, ru
     for version, run in enumerate(runs, start=1):
         delivered = {s.table: tables[s.table].where(F.date_format("_ingested_at", fmt) == run)
                      for s in CURRENT_FEEDS}
-        batch = Ledger(spark, folder, tables=delivered, dimensions=reference).transactions()
+        conformed = Ledger(spark, folder, tables=delivered, dimensions=reference).transactions()
+        # Write the run's conformed delivery once; the merge reads it several times.
+        conformed.write.mode("overwrite").parquet(f"{path}/_deliveries/run={version}")
+        batch = spark.read.parquet(f"{path}/_deliveries/run={version}")
         merged = merge_transactions(current, batch)
         merged.write.mode("overwrite").parquet(f"{path}/version={version}")
         current = spark.read.parquet(f"{path}/version={version}")
