@@ -20,7 +20,9 @@ def available() -> list[str]:
 # References that read the canonical fact as a table named `transactions`.
 FACT_REFERENCES = ("revenue_by_site", "financial_summary", "payment_method_breakdown",
                    "discount_analysis", "monthly_summary", "quality_report", "rate_stays",
-                   "price_gross", "price_net")
+                   "price_gross", "price_net", "revenue_by_acquirer", "daily_site_stats",
+                   "route_payments", "routing_audit", "tariff_reconciliation",
+                   "estimate_prepay_duration", "residual_profile", "opening_hours_check")
 PROVIDER_REFERENCES = ("conform_parktech", "conform_vendpark", "conform_easyentry")
 # References that read the legacy fact as a table named `legacy_transactions`.
 LEGACY_FACT_REFERENCES = ("legacy_monthly_summary", "legacy_price")

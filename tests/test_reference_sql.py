@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import glob
 import os
-from decimal import Decimal
 
 import duckdb
 import pytest
@@ -15,6 +14,8 @@ from feedledger.plans.sql import (
     reference_sql,
 )
 
+from tests import duck
+
 JOBS = {
     "normalise_payment_methods": conforming.normalise_payment_methods,
     "resolve_sites": conforming.resolve_sites,
@@ -22,19 +23,15 @@ JOBS = {
     "void_inverted_exits": conforming.void_inverted_exits,
     "implied_discount": conforming.implied_discount,
     "table_row_counts": publishing.table_row_counts,
+    "parse_feed_times": conforming.parse_feed_times,
+    "late_arrival_report": conforming.late_arrival_report,
+    "duplicate_id_report": conforming.duplicate_id_report,
+    "repeated_line_report": conforming.repeated_line_report,
 }
 
 
-def _norm(value):
-    if isinstance(value, Decimal):
-        return str(value.quantize(Decimal("0.01")))
-    if hasattr(value, "isoformat"):
-        return value.replace(tzinfo=None).isoformat() if hasattr(value, "tzinfo") else value.isoformat()
-    return value
-
-
 def _rows(records):
-    return sorted((tuple(_norm(v) for v in r) for r in records), key=repr)
+    return duck.rows(records)
 
 
 def test_every_reference_is_tested():
