@@ -25,7 +25,9 @@ FACT_REFERENCES = ("revenue_by_site", "financial_summary", "payment_method_break
                    "estimate_prepay_duration", "residual_profile", "opening_hours_check")
 PROVIDER_REFERENCES = ("conform_parktech", "conform_vendpark", "conform_easyentry")
 # References that read the legacy fact as a table named `legacy_transactions`.
-LEGACY_FACT_REFERENCES = ("legacy_monthly_summary", "legacy_price")
+LEGACY_FACT_REFERENCES = ("legacy_monthly_summary", "legacy_price", "legacy_revenue_by_site",
+                          "legacy_payment_method_breakdown", "legacy_discount_analysis",
+                          "legacy_quality_report")
 LEGACY_PROVIDER_REFERENCES = ("legacy_conform_parktech", "legacy_conform_vendpark", "legacy_conform_easyentry")
 
 

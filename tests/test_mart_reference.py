@@ -12,7 +12,7 @@ import os
 import pytest
 
 from feedledger.plans import checks, reporting
-from feedledger.plans.sql import FACT_REFERENCES, reference_over_delivered, reference_sql
+from feedledger.plans.sql import FACT_REFERENCES, LEGACY_FACT_REFERENCES, reference_over_delivered, reference_sql
 
 from tests import duck
 
@@ -64,10 +64,24 @@ def test_mart_matches_reference(spark, data_root, reference_fact, name):
         pytest.fail(f"rows differ, e.g. {[r for r in expected if r not in seen][:3]}")
 
 
-@pytest.mark.parametrize("name", ["legacy_monthly_summary", "legacy_price"])
+LEGACY = {
+    "legacy_monthly_summary": reporting.legacy_monthly_summary,
+    "legacy_price": checks.legacy_price,
+    "legacy_revenue_by_site": reporting.legacy_revenue_by_site,
+    "legacy_payment_method_breakdown": reporting.legacy_payment_method_breakdown,
+    "legacy_discount_analysis": reporting.legacy_discount_analysis,
+    "legacy_quality_report": checks.legacy_quality_report,
+}
+
+
+def test_every_legacy_reference_is_checked():
+    assert set(LEGACY) == set(LEGACY_FACT_REFERENCES)
+
+
+@pytest.mark.parametrize("name", sorted(LEGACY))
 def test_legacy_matches_reference(spark, data_root, name):
     folder = os.path.join(data_root, "sf0.01")
-    jobs = {"legacy_monthly_summary": reporting.legacy_monthly_summary, "legacy_price": checks.legacy_price}
+    jobs = LEGACY
     got = duck.rows(jobs[name](spark, folder).collect())
     expected = duck.rows(duck.connect(folder).execute(reference_over_delivered(name)).fetchall())
     assert len(got) == len(expected)
