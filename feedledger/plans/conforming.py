@@ -7,21 +7,20 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedledger.functions.money import money_text, net_of, to_money
 from feedledger.functions.text import blank_to_null, method_snake, method_upper, method_with_sentinel
 from feedledger.functions.times import parse_time, utc_date
 from feedledger.operators.cleanse import apply_steps, gross_from_net_steps
-from feedledger.operators.conform import cleanse_easyentry, price_band_lookup, to_transactions
+from feedledger.operators.conform import cleanse_easyentry, price_band_lookup
 from feedledger.operators.dedupe import dedupe_earliest
 from feedledger.operators.dimensions import site_lookup
 from feedledger.plans.ledger import Ledger
 from feedledger.specs import (
-    CURRENT_FEEDS, EASYENTRY, EASYENTRY_FEED, FINANCIAL_COLUMNS, LINEAGE_COLUMNS, MONEY,
-    PARKTECH, PARKTECH_FEED, PARKTECH_V1_FEED, SITE_MAP_COLUMNS, VENDPARK, VENDPARK_FEED,
-    VENDPARK_V1_FEED,
+    CURRENT_FEEDS, EASYENTRY, EASYENTRY_FEED, MONEY, PARKTECH, PARKTECH_FEED, SITE_MAP_COLUMNS,
+    VENDPARK, VENDPARK_FEED,
 )
 
 
