@@ -50,7 +50,9 @@ def merge_transactions(current: DataFrame | None, delivered: DataFrame) -> DataF
     if current is None:
         contested, untouched = incoming, None
     else:
-        touched = bounded_broadcast(incoming.select(*keys).distinct())
+        # The delivery has no fewer rows than distinct keys, so its row count
+        # bounds the key set without computing it first.
+        touched = bounded_broadcast(incoming.select(*keys).distinct(), source=delivered)
         contested = current.join(touched, keys, "left_semi").unionByName(incoming)
         untouched = current.join(touched, keys, "left_anti")
     parktech = _winners(contested.where(F.col("provider") == PARKTECH), earliest_entry=True)
