@@ -22,7 +22,10 @@ FACT_REFERENCES = ("revenue_by_site", "financial_summary", "payment_method_break
                    "discount_analysis", "monthly_summary", "quality_report", "rate_stays",
                    "price_gross", "price_net", "revenue_by_acquirer", "daily_site_stats",
                    "route_payments", "routing_audit", "tariff_reconciliation",
-                   "estimate_prepay_duration", "residual_profile", "opening_hours_check")
+                   "estimate_prepay_duration", "residual_profile", "opening_hours_check",
+                   "provider_totals", "date_coverage", "category_counts", "residual_outliers",
+                   "add_reporting_columns", "settlement_by_acquirer", "overall_payment_mix",
+                   "top_sites_by_gross", "compare_periods", "discount_report_view", "vat_rate_check")
 PROVIDER_REFERENCES = ("conform_parktech", "conform_vendpark", "conform_easyentry")
 # References that read the legacy fact as a table named `legacy_transactions`.
 LEGACY_FACT_REFERENCES = ("legacy_monthly_summary", "legacy_price", "legacy_revenue_by_site",
