@@ -25,12 +25,15 @@ FACT_REFERENCES = ("revenue_by_site", "financial_summary", "payment_method_break
                    "estimate_prepay_duration", "residual_profile", "opening_hours_check",
                    "provider_totals", "date_coverage", "category_counts", "residual_outliers",
                    "add_reporting_columns", "settlement_by_acquirer", "overall_payment_mix",
-                   "top_sites_by_gross", "compare_periods", "discount_report_view", "vat_rate_check")
+                   "top_sites_by_gross", "compare_periods", "discount_report_view", "vat_rate_check",
+                   "paid_duration_lookup", "net_from_gross", "labelled_period_summary")
 PROVIDER_REFERENCES = ("conform_parktech", "conform_vendpark", "conform_easyentry")
 # References that read the legacy fact as a table named `legacy_transactions`.
 LEGACY_FACT_REFERENCES = ("legacy_monthly_summary", "legacy_price", "legacy_revenue_by_site",
                           "legacy_payment_method_breakdown", "legacy_discount_analysis",
-                          "legacy_quality_report")
+                          "legacy_quality_report", "legacy_revenue_by_acquirer",
+                          "legacy_settlement_by_acquirer", "legacy_overall_payment_mix", "legacy_top_sites",
+                          "legacy_category_counts", "legacy_date_coverage")
 LEGACY_PROVIDER_REFERENCES = ("legacy_conform_parktech", "legacy_conform_vendpark", "legacy_conform_easyentry")
 
 
