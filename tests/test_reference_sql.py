@@ -10,8 +10,8 @@ import pytest
 
 from feedledger.plans import conforming, publishing
 from feedledger.plans.sql import (
-    FACT_REFERENCES, LEGACY_FACT_REFERENCES, LEGACY_PROVIDER_REFERENCES, PROVIDER_REFERENCES, available,
-    reference_sql,
+    FACT_REFERENCES, LEGACY_FACT_REFERENCES, LEGACY_PROVIDER_REFERENCES, PIPELINE_REFERENCES, PROVIDER_REFERENCES,
+    available, reference_sql,
 )
 
 from tests import duck
@@ -41,7 +41,16 @@ def _rows(records):
 
 def test_every_reference_is_tested():
     assert set(available()) == (set(JOBS) | set(FACT_REFERENCES) | set(PROVIDER_REFERENCES)
-                                | set(LEGACY_FACT_REFERENCES) | set(LEGACY_PROVIDER_REFERENCES))
+                                | set(LEGACY_FACT_REFERENCES) | set(LEGACY_PROVIDER_REFERENCES)
+                                | set(PIPELINE_REFERENCES))
+
+
+@pytest.mark.parametrize("name", ["load_audit", "export_feed_csv"])
+def test_pipeline_job_matches_reference(spark, data_root, name):
+    folder = os.path.join(data_root, "sf0.01")
+    jobs = {"load_audit": publishing.load_audit, "export_feed_csv": publishing.export_feed_csv}
+    con = duck.connect(folder)
+    assert _rows(jobs[name](spark, folder).collect()) == _rows(con.execute(reference_sql(name)).fetchall())
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
