@@ -27,7 +27,7 @@ FACT_REFERENCES = ("revenue_by_site", "financial_summary", "payment_method_break
                    "add_reporting_columns", "settlement_by_acquirer", "overall_payment_mix",
                    "top_sites_by_gross", "compare_periods", "discount_report_view", "vat_rate_check",
                    "paid_duration_lookup", "net_from_gross", "labelled_period_summary",
-                   "stream_daily_site_revenue", "reconcile_marts_to_fact")
+                   "reconcile_marts_to_fact")
 PROVIDER_REFERENCES = ("conform_parktech", "conform_vendpark", "conform_easyentry")
 # References that read the legacy fact as a table named `legacy_transactions`.
 LEGACY_FACT_REFERENCES = ("legacy_monthly_summary", "legacy_price", "legacy_revenue_by_site",
@@ -51,6 +51,8 @@ def reference_over_delivered(name: str) -> str:
     fact = "legacy_transactions" if legacy else "transactions"
     return f"WITH {fact} AS ({reference_fact_sql(legacy)}) SELECT * FROM ({reference_sql(name)}\n)"
 
+# Fact-level references for incrementally maintained results.
+STREAM_FACT_REFERENCES = ("stream_daily_site_revenue",)
 # References for landing and export jobs, stated over the delivered tables.
 PIPELINE_REFERENCES = ("load_audit", "landed_tables", "legacy_landed_tables", "landed_feed_counts",
                        "export_feed_csv", "read_raw_feed")

@@ -11,7 +11,7 @@ import pytest
 from feedledger.plans import conforming, publishing
 from feedledger.plans.sql import (
     FACT_REFERENCES, LEGACY_FACT_REFERENCES, LEGACY_PROVIDER_REFERENCES, PIPELINE_REFERENCES, PROVIDER_REFERENCES,
-    available, reference_sql,
+    STREAM_FACT_REFERENCES, available, reference_sql,
 )
 
 from tests import duck
@@ -42,7 +42,7 @@ def _rows(records):
 def test_every_reference_is_tested():
     assert set(available()) == (set(JOBS) | set(FACT_REFERENCES) | set(PROVIDER_REFERENCES)
                                 | set(LEGACY_FACT_REFERENCES) | set(LEGACY_PROVIDER_REFERENCES)
-                                | set(PIPELINE_REFERENCES))
+                                | set(PIPELINE_REFERENCES) | set(STREAM_FACT_REFERENCES))
 
 
 @pytest.mark.parametrize("name", ["load_audit", "export_feed_csv"])
