@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from feedledger.plans import conforming, publishing
+from feedledger.plans import checks, conforming, publishing
 from feedledger.plans.sql import (
     FACT_REFERENCES, LEGACY_FACT_REFERENCES, LEGACY_PROVIDER_REFERENCES, PIPELINE_REFERENCES, PROVIDER_REFERENCES,
     STREAM_FACT_REFERENCES, available, reference_sql,
@@ -32,6 +32,8 @@ JOBS = {
     "prepare_sites": conforming.prepare_sites,
     "feed_slices": conforming.feed_slices,
     "null_unknown_charges": conforming.null_unknown_charges,
+    "repair_durations": conforming.repair_durations,
+    "before_after_cleansing": checks.before_after_cleansing,
 }
 
 
