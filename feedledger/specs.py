@@ -194,7 +194,7 @@ def delivered_schemas() -> dict[str, str]:
     """Declared schemas of the delivered tables, by table name.
 
     Tables are read with these instead of inferring a schema from file
-    footers: the layout is part of each provider's contract, and a file that
+    footers: the layout is what each provider agreed to deliver, and a file that
     departs from it fails the read rather than silently changing types.
     """
     schemas = {spec.table: _feed_ddl(spec.columns) for spec in (*CURRENT_FEEDS, *LEGACY_FEEDS)}
