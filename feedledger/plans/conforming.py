@@ -260,17 +260,16 @@ def duplicate_id_report(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_line_report(spark: SparkSession, folder: str) -> DataFrame:
     """Exact copies within a file and lines re-sent in a later file.
 
-    Lines are grouped on all feed columns (NULL equals NULL in grouping);
-    each feed is aggregated per (line, file) first, so a hot line is reduced
-    before it is shuffled again.
+    Lines are grouped on all feed columns (NULL equals NULL in grouping).
+    One aggregate per line counts its rows and its distinct files; Spark
+    plans the distinct count inside the same shuffle on the line columns,
+    so each feed moves once, and exact repeats combine map-side first.
     """
     ledger = Ledger(spark, folder)
     frames = []
     for spec in CURRENT_FEEDS:
-        cols = list(spec.columns)
-        per_file = ledger.table(spec.table).groupBy(*cols, "_source_file").agg(F.count(F.lit(1)).alias("_n"))
-        per_line = per_file.groupBy(*cols).agg(
-            F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_files"))
+        per_line = ledger.table(spec.table).groupBy(*spec.columns).agg(
+            F.count(F.lit(1)).alias("_rows"), F.count_distinct("_source_file").alias("_files"))
         summary = per_line.agg(
             F.sum("_rows").alias("lines"),
             F.count(F.lit(1)).alias("distinct_lines"),
