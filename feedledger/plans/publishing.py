@@ -21,7 +21,7 @@ from feedledger.operators import quality as q
 from feedledger.operators.merge import merge_transactions
 from feedledger.plans.ledger import Ledger
 from feedledger.session import pin_utc, run_dir
-from feedledger.sources.csv_feeds import file_line_counts, read_raw_feed, write_feed_files
+from feedledger.sources.csv_feeds import exact_headers, file_line_counts, read_raw_feed, write_feed_files
 from feedledger.sources.tables import REFERENCE_TABLES, Tables
 from feedledger.sources.warehouse import Warehouse
 from feedledger.specs import (
@@ -127,11 +127,12 @@ def land_feeds(spark: SparkSession, sources: Mapping[FeedSpec, str], site_map_pa
     pin_utc(spark)
     loaded_at = F.current_timestamp()
     published = []
-    for spec, path in sources.items():
-        df = read_raw_feed(spark, path, spec.columns).withColumn("_ingested_at", loaded_at)
-        published.append((spec.raw_table, warehouse.publish(df, RAW, spec.raw_table)))
-    sites = read_raw_feed(spark, site_map_path, SITE_MAP_COLUMNS).withColumn("_ingested_at", loaded_at)
-    published.append((RAW_SITE_MAP, warehouse.publish(sites, RAW, RAW_SITE_MAP)))
+    with exact_headers(spark):
+        for spec, path in sources.items():
+            df = read_raw_feed(spark, path, spec.columns).withColumn("_ingested_at", loaded_at)
+            published.append((spec.raw_table, warehouse.publish(df, RAW, spec.raw_table)))
+        sites = read_raw_feed(spark, site_map_path, SITE_MAP_COLUMNS).withColumn("_ingested_at", loaded_at)
+        published.append((RAW_SITE_MAP, warehouse.publish(sites, RAW, RAW_SITE_MAP)))
     return _union([
         t.agg(F.count(F.lit(1)).cast("long").alias("row_count"),
               F.count_distinct("_source_file").cast("long").alias("file_count"))
