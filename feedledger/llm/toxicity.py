@@ -143,10 +143,18 @@ def fit(docs: DataFrame, labels: DataFrame, use: Column | None = None) -> Model:
     texts = docs.select("doc_id", "text").where(F.length("text") <= SAMPLE_CHARS)
     distinct = F.array_distinct(F.split(F.lower("text"), r"\s+"))
     rows = (texts.join(F.broadcast(sample), "doc_id")  # at most SAMPLE_TOXIC + SAMPLE_CLEAN ids
-            .select("doc_id", "toxic", F.array_join(distinct, " ").alias("words")).toArrow())
-    order = np.argsort(rows["doc_id"].to_numpy(), kind="stable")  # the same model whatever order rows arrive in
-    words = rows["words"].to_pylist()
-    return train([words[k].split() for k in order], rows["toxic"].to_numpy()[order])
+            .select("doc_id", "toxic", F.array_join(distinct, " ").alias("words")))
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches, pa.schema([("doc_id", pa.int64()), ("toxic", pa.int32()), ("words", pa.string())]))
+        table = table.sort_by([("doc_id", "ascending"), ("words", "ascending")])  # one model, however rows arrive
+        model = train([words.split() for words in table["words"].to_pylist()], table["toxic"].to_numpy())
+        yield pa.RecordBatch.from_pydict({"scores": pa.array([model.ngram_scores.tobytes()], pa.binary()), "base": [model.base]})
+
+    typed = rows.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"), "words")
+    # the sample is bounded, so one task learns from all of it
+    learned = typed.repartition(1).mapInArrow(learn, "scores binary, base double").first()
+    return Model(np.frombuffer(learned.scores, np.float32), learned.base) if learned else train([], np.empty(0))
 
 
 def add_toxicity(docs: DataFrame, model: Model, column: str = "toxicity") -> DataFrame:
