@@ -62,7 +62,7 @@ def split_pieces(text: str) -> list[str]:
 
 
 #: Encoded pieces that a worker remembers before it starts anew.
-REMEMBERED_PIECES = 500_000
+REMEMBERED_PIECES = 250_000
 ID = np.dtype("<u4")
 
 

@@ -12,8 +12,9 @@ averaging and softmax are linear, scoring needs one number for each n-gram.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from math import fsum
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,9 @@ SAMPLE_TOXIC, SAMPLE_CLEAN, SAMPLE_CHARS = 3000, 6000, 40_000
 #: From this score on a text counts as toxic.
 THRESHOLD = 0.3
 #: Word scores that a worker remembers before it starts anew.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
+#: Words whose n-grams are hashed in one go.
+SPLIT_TOGETHER = 20_000
 EDGES = "".join(chr(c) for c in range(33, 128) if not chr(c).isalnum())
 
 
@@ -50,7 +53,7 @@ def subwords(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         if n in NGRAMS:
             whole = word[:len(rolled)] == word[n - 1:]  # not across two words
             mixed = rolled[whole] * np.uint64(0xD6E8FEB86659FD93)
-            found.append((mixed >> np.uint64(40)).astype(np.int64) % BUCKETS)
+            found.append(((mixed >> np.uint64(40)) % np.uint64(BUCKETS)).astype(np.int32))
             owners.append(word[:len(rolled)][whole])
     owner = np.concatenate(owners)
     order = np.argsort(owner, kind="stable")
@@ -76,7 +79,7 @@ def stretches(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (ends - counts), counts) + np.arange(ends[-1] if len(ends) else 0)
 
 
-def train(texts: list[list[str]], toxic: np.ndarray, epochs: int = 10, batch: int = 128, seed: int = 5) -> Model:
+def train(texts: Iterable[list[str]], toxic: np.ndarray, epochs: int = 10, batch: int = 128, seed: int = 5) -> Model:
     """Fit embeddings and softmax on texts, given as their distinct words.
 
     Half of the n-grams are left out at random in every step, so that a word is
@@ -87,14 +90,17 @@ def train(texts: list[list[str]], toxic: np.ndarray, epochs: int = 10, batch: in
     embedding = rng.normal(0, 0.1, (BUCKETS, WIDTH)).astype(np.float32)
     softmax = rng.normal(0, 0.1, WIDTH).astype(np.float32)  # toxic minus clean weights
     base = -9.0
-    kept = [k for k, words in enumerate(texts) if words]
-    if len(set(toxic[kept].tolist())) < 2:
+    vocabulary: dict[str, int] = {}
+    rows = [np.array([vocabulary.setdefault(w, len(vocabulary)) for w in words], np.int32) for words in texts]
+    labels = np.array([y for y, row in zip(toxic.tolist(), rows, strict=True) if len(row)], float)
+    rows = [row for row in rows if len(row)]
+    if len(set(labels.tolist())) < 2:
         return Model(np.zeros(BUCKETS, np.float32), base)
-    vocabulary = {w: k for k, w in enumerate(dict.fromkeys(w for k in kept for w in texts[k]))}
-    buckets, counts = subwords(list(vocabulary))
+    words = list(vocabulary)
+    parts = [subwords(words[k:k + SPLIT_TOGETHER]) for k in range(0, len(words), SPLIT_TOGETHER)]
+    buckets, counts = (np.concatenate(p) for p in zip(*parts, strict=True))
     starts = np.cumsum(counts) - counts
-    rows = [np.array([vocabulary[w] for w in texts[k]]) for k in kept]
-    labels = toxic[kept].astype(float)
+    del vocabulary, words, parts
 
     moments = [np.zeros_like(embedding), np.zeros_like(embedding), np.zeros_like(softmax), np.zeros_like(softmax)]
     step = 0
@@ -148,7 +154,7 @@ def fit(docs: DataFrame, labels: DataFrame, use: Column | None = None) -> Model:
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches, pa.schema([("doc_id", pa.int64()), ("toxic", pa.int32()), ("words", pa.string())]))
         table = table.sort_by([("doc_id", "ascending"), ("words", "ascending")])  # one model, however rows arrive
-        model = train([words.split() for words in table["words"].to_pylist()], table["toxic"].to_numpy())
+        model = train((words.as_py().split() for words in table["words"]), table["toxic"].to_numpy())
         yield pa.RecordBatch.from_pydict({"scores": pa.array([model.ngram_scores.tobytes()], pa.binary()), "base": [model.base]})
 
     typed = rows.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"), "words")
@@ -176,7 +182,7 @@ def add_toxicity(docs: DataFrame, model: Model, column: str = "toxicity") -> Dat
                         known.clear()
                         new = list(set(words))
                     known.update(zip(new, np.exp(model.score_words(new).astype(float)).tolist(), strict=True))
-                odds = sum([known[w] for w in set(words)])
+                odds = fsum([known[w] for w in set(words)])  # the same in any order
                 scores.append(odds / (1 + odds))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(scores, pa.float64())], names=batch.schema.names)
 
