@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedledger.llm.components import stored
+
 MARGINS = ("source", "lang", "topic")
 #: Rounds of fitting; each round scales to all three margins in turn.
 FITTING_ROUNDS = 12
@@ -89,6 +91,7 @@ def mix(docs: DataFrame, targets: dict[str, DataFrame] | None = None, topic: Col
     marked = docs.drop(*names).withColumns({"topic": text_topic(F.col("text")) if topic is None else topic, "n_tokens": words})
     cells = marked.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("tokens"))
     rates = fitted_cells(cells, targets, flattening).select(*(F.col(m).alias(f"__{m}") for m in MARGINS), F.col("rate").alias("keep_rate"))
+    rates = stored(rates, "mixture")  # once written its size is known, and small rates spare the texts a shuffle
     same = reduce(lambda a, b: a & b, (F.col(m).eqNullSafe(F.col(f"__{m}")) for m in MARGINS))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / F.lit(2.0 ** 53)
     return (marked.join(rates, same, "left").drop(*(f"__{m}" for m in MARGINS))
