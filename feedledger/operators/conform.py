@@ -79,7 +79,7 @@ def to_legacy_transactions(wide: DataFrame) -> DataFrame:
 # Current generation
 # --------------------------------------------------------------------------
 
-def cleanse_parktech(raw: DataFrame, sites: DataFrame, vat_rate=VAT_RATE) -> DataFrame:
+def cleanse_parktech(raw: DataFrame, sites: DataFrame, vat_rate=VAT_RATE, by_load_time: bool = True) -> DataFrame:
     """ParkTech: dedupe ids, parse ISO times, null unknown methods and charges.
 
     A NULL (or unparseable) gross makes all nine money and rate fields NULL,
@@ -88,7 +88,7 @@ def cleanse_parktech(raw: DataFrame, sites: DataFrame, vat_rate=VAT_RATE) -> Dat
     """
     spec = PARKTECH_FEED
     entry, exit_, paid = _times(spec)
-    parsed = dedupe_earliest(raw, spec).select(
+    parsed = dedupe_earliest(raw, spec, by_load_time).select(
         F.col("transaction_id"),
         F.col("site_id").alias("_feed_site_key"),
         F.col("vrm"),

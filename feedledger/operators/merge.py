@@ -55,6 +55,11 @@ def merge_transactions(current: DataFrame | None, delivered: DataFrame) -> DataF
         touched = bounded_broadcast(incoming.select(*keys).distinct(), source=delivered)
         contested = current.join(touched, keys, "left_semi").unionByName(incoming)
         untouched = current.join(touched, keys, "left_anti")
+        # a file that is delivered again replaces its own rows without an id
+        files = [F.col("_ingested_at").eqNullSafe(F.col("_again_at")), F.col("_source_file").eqNullSafe(F.col("_again_file")),
+                 F.col("transaction_id").isNull()]
+        again = unkeyed.select(F.col("_ingested_at").alias("_again_at"), F.col("_source_file").alias("_again_file")).distinct()
+        untouched = untouched.join(again, files, "left_anti")
     parktech = _winners(contested.where(F.col("provider") == PARKTECH), earliest_entry=True)
     others = _winners(contested.where(F.col("provider") != PARKTECH), earliest_entry=False)
     merged = parktech.unionByName(others).unionByName(unkeyed)

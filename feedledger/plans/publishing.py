@@ -15,14 +15,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedledger.functions.times import month_label, utc_date
 from feedledger.operators import marts as m
 from feedledger.operators import quality as q
+from feedledger.operators.dimensions import bounded_broadcast
 from feedledger.operators.merge import merge_transactions
 from feedledger.plans.ledger import Ledger
 from feedledger.session import pin_utc, run_dir
 from feedledger.sources.csv_feeds import exact_headers, file_line_counts, read_raw_feed, write_feed_files
 from feedledger.sources.tables import REFERENCE_TABLES, Tables
+from feedledger.sources.versioned import NO_VALUE, VersionedTable
 from feedledger.sources.warehouse import Warehouse
 from feedledger.specs import (
     CURRENT_FEEDS, LEGACY_FEEDS, SITE_MAP_COLUMNS, TRANSACTION_SCHEMA, FeedSpec,
@@ -30,6 +31,8 @@ from feedledger.specs import (
 
 RAW, CONFORMED, REPORTING, AUDIT = "raw", "conformed", "reporting", "audit"
 RAW_SITE_MAP = "raw_site_map"
+#: The month that a transaction was paid in, as month_label writes it.
+PAYMENT_MONTH = "date_format(transaction_time, 'yyyy-MM')"
 
 CONFORMED_TABLES = {"PARKTECH": "conformed_parktech", "VENDPARK": "conformed_vendpark",
                     "EASYENTRY": "conformed_easyentry"}
@@ -87,9 +90,14 @@ def load_audit_rows(tables: Tables) -> DataFrame:
 
 
 def load_audit(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Append this load's per-file row counts to the audit table and return them."""
+    """Append the row counts of files not recorded yet to the audit table and return it."""
     warehouse = warehouse or Warehouse(spark, run_dir(spark, "ledger"))
     rows = load_audit_rows(Tables(spark, folder))
+    known = warehouse.table_if_any(AUDIT, "load_audit")
+    if known is not None:
+        key = ("table_name", "_source_file", "_ingested_at")
+        known = known.select(*(F.col(k).alias(f"known_{k}") for k in key))
+        rows = rows.join(known, [F.col(k).eqNullSafe(F.col(f"known_{k}")) for k in key], "left_anti")
     warehouse.append(rows.withColumn("_audited_at", F.current_timestamp()), AUDIT, "load_audit")
     return warehouse.table(AUDIT, "load_audit").drop("_audited_at")
 
@@ -216,7 +224,7 @@ def refresh_from_raw(spark: SparkSession, reference_folder: str, warehouse: Ware
     tables.  The nine-rule quality report is computed on the fact and kept
     as ``audit.quality_report``.
     """
-    ledger = Ledger(spark, reference_folder, tables=raw_tables_as_delivered(warehouse))
+    ledger = Ledger(spark, reference_folder, tables=raw_tables_as_delivered(warehouse), landed=True)
     fact = publish_conformed(ledger, warehouse)
     warehouse.publish(q.quality_report(fact, q.current_rules()), AUDIT, "quality_report")
     marts = publish_marts(fact, warehouse)
@@ -255,71 +263,89 @@ def publish_monthly_periods(spark: SparkSession, folder: str, warehouse: Warehou
                             months: list[str] | None = None) -> DataFrame:
     """Publish the monthly summary one payment month at a time.
 
-    The fact is published once, partitioned by payment month; each month's
-    summary then reads only its own partition and overwrites only its own
-    partition of the summary table, so rerunning a month leaves the others.
+    Only the requested months (all, by default) are conformed into the fact by
+    month and summarised, and only their parts of the two tables are replaced.
+    A requested month that no longer has rows leaves both tables.
     """
     warehouse = warehouse or Warehouse(spark, run_dir(spark, "ledger"))
-    fact = Ledger(spark, folder).transactions().withColumn(
-        "payment_month", month_label(utc_date(F.col("transaction_time"))))
-    warehouse.publish(fact, CONFORMED, "transactions_by_month", partition_by=["payment_month"])
-    by_month = warehouse.table(CONFORMED, "transactions_by_month")
+    by_month = VersionedTable(spark, warehouse.path(CONFORMED, "transactions_by_month"), PAYMENT_MONTH)
+    summaries = VersionedTable(spark, warehouse.path(REPORTING, "monthly_summary_by_month"), "month_label")
+    fact = Ledger(spark, folder).transactions()
     if months is None:
-        months = [r[0] for r in by_month.select("payment_month").distinct().collect()]
-    for month in months:
-        cond = F.col("payment_month").isNull() if month is None else F.col("payment_month") == month
-        rows = by_month.where(cond).drop("payment_month")
-        summary = m.monthly_summary(m.add_reporting_columns(rows))
-        warehouse.replace_partitions(summary, REPORTING, "monthly_summary_by_month", ["month_label"])
-    published = warehouse.table(REPORTING, "monthly_summary_by_month")
+        by_month.replace(fact, by_month.folders())
+        parts = {*by_month.folders(), *summaries.folders()}
+    else:
+        parts = {NO_VALUE if month is None else month for month in months}
+        by_month.replace(fact.where(F.coalesce(F.expr(PAYMENT_MONTH), F.lit(NO_VALUE)).isin(*parts)), parts)
+    for part in sorted(parts):
+        rows = by_month.read([part])
+        empty = fact.limit(0) if rows is None else rows
+        summaries.replace(m.monthly_summary(m.add_reporting_columns(empty)), [part])
+    published = summaries.read()
+    published = m.monthly_summary(m.add_reporting_columns(fact.limit(0))) if published is None else published
     return published.select("month_label", *[c for c in published.columns if c != "month_label"])
 
 
 # Late deliveries ---------------------------------------------------------------
 
-# Date patterns that label a delivery's run: one run per load day, per load
-# month, or a single run for everything delivered.
-RUN_PATTERNS = {"day": "yyyy-MM-dd", "month": "yyyy-MM", "all": "'all'"}
+# The time unit that one run covers; ``all`` puts every delivery into one run.
+RUN_PERIODS = ("day", "month", "all")
 
 
-def delivery_runs(tables: Tables, period: str = "month") -> list[str]:
-    """Run labels covering every delivery, in arrival order."""
-    fmt = RUN_PATTERNS[period]
-    labels = _union([tables[s.table].select(F.date_format("_ingested_at", fmt).alias("run"))
-                     for s in CURRENT_FEEDS]).distinct().orderBy("run")
-    return [r[0] for r in labels.collect()]
+def delivery_runs(tables: Tables, period: str = "month") -> list[tuple]:
+    """Start and end of the runs that cover every delivery, in arrival order.
 
+    A start or end of None leaves that side open.
+    """
+    if period == "all":
+        return [(None, None)]
+    start = F.date_trunc(period, F.col("_ingested_at"))
+    starts = _union([tables[s.table].select(start.alias("start")) for s in CURRENT_FEEDS]).distinct()
+    rows = starts.select(F.col("start").cast("string").alias("start"),
+                         F.expr(f"cast(start + interval 1 {period} as string)").alias("end")).orderBy("start").collect()
+    return [(r.start, r.end) for r in rows]
+
+
+def delivered_between(df: DataFrame, start: str | None, end: str | None) -> DataFrame:
+    """Rows loaded from ``start`` until before ``end``, as a range that reaches the scan."""
+    if start is not None:
+        df = df.where(F.col("_ingested_at") >= F.lit(start).cast("timestamp"))
+    return df if end is None else df.where(F.col("_ingested_at") < F.lit(end).cast("timestamp"))
 
-def upsert_deliveries(spark: SparkSession, folder: str, warehouse: Warehouse, runs: list[str],
-                      period: str = "month") -> DataFrame:
-    """Merge each run's delivered rows into the fact, run after run.
 
-    Each run conforms only its own deliveries, merges them into the current
-    fact and writes the next version of the fact table
-    (``<path>/version=<n>``); readers take the highest version.
+def upsert_deliveries(spark: SparkSession, folder: str, warehouse: Warehouse, runs: list[tuple]) -> DataFrame:
+    """Merge each run's delivered rows into the stored fact, run after run.
+
+    The fact lies in parts by payment month.  A run reads the keys of all
+    parts, but merges and rewrites only the months that its rows, or the rows
+    they compete with, belong to.  A run that is repeated changes nothing.
     """
-    fmt = RUN_PATTERNS[period]
     tables = Tables(spark, folder)
     reference = Ledger(spark, folder)
-    path = warehouse.path(CONFORMED, "transactions_merged")
-    current = None
-    for version, run in enumerate(runs, start=1):
-        delivered = {s.table: tables[s.table].where(F.date_format("_ingested_at", fmt) == run)
-                     for s in CURRENT_FEEDS}
+    fact = VersionedTable(spark, warehouse.path(CONFORMED, "transactions_merged"), PAYMENT_MONTH)
+    keys = ["provider", "transaction_id"]
+    columns = [name for name, _ in TRANSACTION_SCHEMA]
+    for start, end in runs:
+        delivered = {s.table: delivered_between(tables[s.table], start, end) for s in CURRENT_FEEDS}
         conformed = Ledger(spark, folder, tables=delivered, dimensions=reference).transactions()
         # Write the run's conformed delivery once; the merge reads it several times.
-        conformed.write.mode("overwrite").parquet(f"{path}/_deliveries/run={version}")
-        batch = spark.read.parquet(f"{path}/_deliveries/run={version}")
+        path = run_dir(spark, "delivery")
+        conformed.write.parquet(path)
+        batch = spark.read.parquet(path)
+        parts = fact.parts_in(batch)
+        current = fact.read()
+        if current is not None:
+            rivals = current.join(bounded_broadcast(batch.select(*keys).distinct(), source=batch), keys, "left_semi")
+            parts |= fact.parts_in(rivals)
+            current = fact.read(parts)
         merged = merge_transactions(current, batch)
-        merged.write.mode("overwrite").parquet(f"{path}/version={version}")
-        current = spark.read.parquet(f"{path}/version={version}")
-    columns = [name for name, _ in TRANSACTION_SCHEMA]
-    return current.select(*columns)
+        fact.replace(merged.select(*columns), parts)
+    stored = fact.read()
+    return reference.transactions().limit(0) if stored is None else stored.select(*columns)
 
 
 def upsert_late_deliveries(spark: SparkSession, folder: str, warehouse: Warehouse | None = None,
                            period: str = "month") -> DataFrame:
     """The fact after applying every delivery in arrival order, by key."""
     warehouse = warehouse or Warehouse(spark, run_dir(spark, "ledger"))
-    runs = delivery_runs(Tables(spark, folder), period)
-    return upsert_deliveries(spark, folder, warehouse, runs, period)
+    return upsert_deliveries(spark, folder, warehouse, delivery_runs(Tables(spark, folder), period))

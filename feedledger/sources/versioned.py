@@ -1,0 +1,68 @@
+"""A Parquet table whose parts are replaced one at a time.
+
+Every replacement writes new folders and then a new version of a small list
+that says in which folder each part lies.  Readers follow the newest list, so
+they see a replacement whole or not at all, parts that a run does not touch
+keep their files, and a part that lost all its rows is simply no longer listed.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+PART = "_part"
+NO_VALUE = "none"
+
+
+class VersionedTable:
+    """``part_by`` is a SQL expression over the rows that yields the part, or NULL."""
+
+    def __init__(self, spark: SparkSession, path: str, part_by: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.part_by = part_by
+
+    def _parts_of(self, df: DataFrame) -> DataFrame:
+        return df.withColumn(PART, F.coalesce(F.expr(self.part_by).cast("string"), F.lit(NO_VALUE)))
+
+    def parts_in(self, df: DataFrame) -> set[str]:
+        """The parts that ``df`` has rows for; parts are few, such as months."""
+        return {r[0] for r in self._parts_of(df).select(PART).distinct().collect()}
+
+    def _listed(self) -> tuple[int, dict[str, str]]:
+        try:
+            lists = self.spark.read.schema("version long, part string, folder string").parquet(f"{self.path}/parts")
+        except AnalysisException as missing:
+            if "PATH_NOT_FOUND" not in str(missing):
+                raise
+            return 0, {}
+        newest = lists.agg(F.max("version")).first()[0] or 0
+        rows = lists.where(F.col("version") == newest).where("part is not null").collect()
+        return newest, {r.part: r.folder for r in rows}
+
+    def folders(self) -> dict[str, str]:
+        """The folder that each part lies in at present."""
+        return self._listed()[1]
+
+    def read(self, parts: Iterable[str] | None = None) -> DataFrame | None:
+        """The rows of all parts, or of the named ones; None if there are none."""
+        folders = self.folders()
+        wanted = [folders[p] for p in sorted(folders) if parts is None or p in set(parts)]
+        return self.spark.read.parquet(*wanted) if wanted else None
+
+    def replace(self, df: DataFrame, parts: Iterable[str]) -> None:
+        """Let ``df`` be all that the named parts hold; it has rows for no others."""
+        version, folders = self._listed()
+        written = f"{self.path}/data/{uuid.uuid4().hex}"
+        self._parts_of(df).write.partitionBy(PART).parquet(written)
+        filled = self.spark.read.option("basePath", written).schema(f"{PART} string").parquet(written)
+        folders = {p: f for p, f in folders.items() if p not in set(parts)}
+        folders |= {r[0]: f"{written}/{PART}={r[0]}" for r in filled.select(PART).distinct().collect()}
+        rows = [(version + 1, p, f) for p, f in folders.items()] or [(version + 1, None, None)]
+        (self.spark.createDataFrame(rows, "version long, part string, folder string").coalesce(1)
+         .write.mode("append").parquet(f"{self.path}/parts"))

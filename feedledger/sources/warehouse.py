@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 
 class Warehouse:
@@ -52,5 +53,14 @@ class Warehouse:
     def table(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.format(self.fmt).load(self.path(layer, name))
 
+    def table_if_any(self, layer: str, name: str) -> DataFrame | None:
+        """The table, or None before anything was written to it."""
+        try:
+            return self.table(layer, name)
+        except AnalysisException as missing:
+            if "PATH_NOT_FOUND" not in str(missing):
+                raise
+            return None
+
     def row_count(self, layer: str, name: str) -> DataFrame:
         return self.table(layer, name).agg(F.count(F.lit(1)).alias("row_count"))
