@@ -28,6 +28,7 @@ from math import log2
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,21 +54,24 @@ def packed(values: np.ndarray, kind: str) -> bytes:
 def send_runs(docs: DataFrame, n: int, buckets: int) -> DataFrame:
     """Every document's runs, dealt into buckets; one row a bucket for many documents."""
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        partition, number = TaskContext.get().partitionId(), 0
         for batch in batches:
             for start, stop in together(batch.column(1)):
+                number += 1
                 ids = batch.column(0).slice(start, stop - start)
                 sets = run_sets(batch.column(1).slice(start, stop - start), n)
                 digests = [hashlib.blake2b(s, digest_size=16).digest() for s in sets]
                 sizes = np.array([len(s) for s in sets])
                 named, known = packed(ids.is_valid().to_numpy(zero_copy_only=False), "?"), packed(ids.fill_null(0).to_numpy(), "<i8")
-                name = hashlib.blake2b(known + b"".join(digests), digest_size=12).hexdigest()
+                # equal stretches of the input are different batches
+                name = f"{partition}-{number}"
                 runs = np.concatenate(sets)
                 owner = np.repeat(np.arange(len(sets)), sizes)
                 bucket = ((runs >> np.uint64(LOW_BITS)) % np.uint64(buckets)).astype(np.uint16 if buckets < 1 << 16 else np.uint32)
                 order = np.argsort(bucket, kind="stable")
                 runs, owner = runs[order], owner[order]
                 edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-                home = int(name[:8], 16) % buckets
+                home = (partition + number) % buckets
                 rows = []
                 for b in range(buckets):
                     own = slice(edges[b], edges[b + 1])

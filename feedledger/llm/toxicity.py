@@ -30,6 +30,8 @@ SAMPLE_TOXIC, SAMPLE_CLEAN, SAMPLE_CHARS = 3000, 6000, 40_000
 THRESHOLD = 0.3
 #: Word scores that a worker remembers before it starts anew.
 REMEMBERED_WORDS = 200_000
+#: A small sample is gone through more often, until so many steps were taken.
+LEAST_STEPS = 300
 #: Words whose n-grams are hashed in one go.
 SPLIT_TOGETHER = 20_000
 EDGES = "".join(chr(c) for c in range(33, 128) if not chr(c).isalnum())
@@ -102,6 +104,7 @@ def train(texts: Iterable[list[str]], toxic: np.ndarray, epochs: int = 10, batch
     starts = np.cumsum(counts) - counts
     del vocabulary, words, parts
 
+    epochs = max(epochs, -(-LEAST_STEPS * batch // len(rows)))
     moments = [np.zeros_like(embedding), np.zeros_like(embedding), np.zeros_like(softmax), np.zeros_like(softmax)]
     step = 0
     for epoch in range(epochs):
