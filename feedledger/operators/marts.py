@@ -237,9 +237,8 @@ def period_summary(reported: DataFrame, label: str | None = None) -> DataFrame:
     'YYYY-MM'.  With a label every row counts under that label, whatever
     its payment month, and daily statistics span all dates.
 
-    The fact is aggregated once per (site keys, month, day); the monthly
-    totals and the per-site daily statistics both roll up from that one
-    aggregate, so the fact is shuffled a single time.
+    Monthly totals and per-site daily statistics need different columns, so
+    the fact is read and pre-aggregated once for each.
     """
     month = F.lit(label) if label is not None else month_label(F.col("transaction_date"))
     keyed = reported.withColumn("month_label", month)

@@ -261,9 +261,8 @@ def repeated_line_report(spark: SparkSession, folder: str) -> DataFrame:
     """Exact copies within a file and lines re-sent in a later file.
 
     Lines are grouped on all feed columns (NULL equals NULL in grouping).
-    One aggregate per line counts its rows and its distinct files; Spark
-    plans the distinct count inside the same shuffle on the line columns,
-    so each feed moves once, and exact repeats combine map-side first.
+    One aggregate per line counts its rows and its distinct files; exact
+    repeats combine map-side before each of its two shuffles.
     """
     ledger = Ledger(spark, folder)
     frames = []
