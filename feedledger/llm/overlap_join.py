@@ -78,7 +78,7 @@ def send_runs(docs: DataFrame, n: int, buckets: int) -> DataFrame:
                     if edges[b] == edges[b + 1] and b != home:
                         continue
                     about = (known, named, b"".join(digests), packed(sizes, "<u4")) if b == home else (None,) * 4
-                    rows.append((b, name, *about, packed(np.bincount(owner[own], minlength=len(sets)), "<u2"),
+                    rows.append((b, name, *about, packed(np.bincount(owner[own], minlength=len(sets)), "<u4"),
                                  packed(runs[own] & np.uint64(0xFFFFFFFF), "<u4"), packed((runs[own] >> np.uint64(32)) & np.uint64(0xFF), "u1")))
                 columns = zip(*rows, strict=True)
                 kinds = [pa.int32(), pa.string(), *[pa.binary()] * 7]
@@ -100,11 +100,11 @@ def keep_shared(table: pa.Table) -> pa.Table:
     df = df[inverse]
     counts, kept, kept_df, at = [], [], [], 0
     for low, count in zip(lows, table["counts"].to_pylist(), strict=True):
-        count = np.frombuffer(count, "<u2")
+        count = np.frombuffer(count, "<u4")
         own = slice(at, at + len(low))
         at += len(low)
         shared = df[own] > 1
-        counts.append(packed(np.bincount(np.repeat(np.arange(len(count)), count)[shared], minlength=len(count)), "<u2"))
+        counts.append(packed(np.bincount(np.repeat(np.arange(len(count)), count)[shared], minlength=len(count)), "<u4"))
         kept.append(packed(runs[own][shared] | bucket << np.uint64(LOW_BITS), "<u8"))
         kept_df.append(packed(df[own][shared], "<u4"))
     for name, values in (("counts", counts), ("runs", kept), ("df", kept_df)):
@@ -117,7 +117,7 @@ def gather_documents(percent: int):
     def gather(table: pa.Table) -> pa.Table:
         about = next(r for r in table.select(["ids", "named", "digests", "sizes"]).to_pylist() if r["ids"] is not None)
         ids, sizes = np.frombuffer(about["ids"], "<i8"), np.frombuffer(about["sizes"], "<u4").astype(np.int64)
-        counts = [np.frombuffer(c, "<u2") for c in table["counts"].to_pylist()]
+        counts = [np.frombuffer(c, "<u4") for c in table["counts"].to_pylist()]
         owner = np.concatenate([np.repeat(np.arange(len(ids)), c) for c in counts])
         runs = np.concatenate([np.frombuffer(r, "<u8") for r in table["runs"].to_pylist()])
         df = np.concatenate([np.frombuffer(r, "<u4") for r in table["df"].to_pylist()])

@@ -110,6 +110,17 @@ def test_overlap_join_equals_brute_force(spark, odd):
     assert kept.columns == odd.columns and kept.count() == odd.count() - 2
 
 
+def test_overlap_join_counts_very_long_texts(spark):
+    words = [str(k) for k in range(400_000)]
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 1)  # few buckets, each with many runs of one text
+    try:
+        found = overlap_join.link_documents(documents(spark, [" ".join(words), " ".join(words[1000:]), " ".join(words[90_000:])])).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {0: (399_997, 0), 1: (398_997, 0), 2: (309_997, 2)}
+
+
 def test_connected_follows_long_chains(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(100, 101)], "a long, b long")
     assert {r.node: r.root for r in connected(links).collect()} == {k: 0 for k in range(41)} | {100: 100, 101: 100}
