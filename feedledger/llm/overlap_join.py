@@ -42,8 +42,8 @@ PART_RUNS = 4_000_000
 #: Weight of merging against probing in the choice of the long lists.
 MERGE_WEIGHT = 0.0085
 
-SENT = "bucket int, batch string, ids binary, named binary, digests binary, sizes binary, counts binary, low binary, high binary"
-ANSWERED = "batch string, ids binary, named binary, digests binary, sizes binary, counts binary, runs binary, df binary"
+SENT = "bucket int, batch string, ids binary, named binary, digests binary, sizes binary, owners binary, low binary, high binary"
+ANSWERED = f"{SENT}, rarity binary"
 DOCUMENT = "doc_id long, n_shingles long, digest binary, runs binary"
 
 
@@ -51,6 +51,27 @@ def packed(values: np.ndarray, kind: str) -> bytes:
     return np.ascontiguousarray(values, dtype=kind).tobytes()
 
 
+def pack_owners(owners: np.ndarray) -> bytes:
+    """Ascending numbers as the steps between them, each in as few bytes as the widest needs."""
+    steps = np.diff(owners, prepend=0)
+    return packed(steps, np.min_scalar_type(int(steps.max(initial=0))))
+
+
+def unpack_owners(steps: bytes, n: int) -> np.ndarray:
+    return np.cumsum(np.frombuffer(steps, f"<u{len(steps) // n}"), dtype=np.int64) if n else np.empty(0, np.int64)
+
+
+def unpack_runs(low: bytes, high: bytes, bucket: int) -> np.ndarray:
+    """Runs that tell apart all that were dealt into any bucket."""
+    high = np.frombuffer(high, "u1").astype(np.uint64) << np.uint64(32)
+    return np.frombuffer(low, "<u4") | high | np.uint64(bucket << LOW_BITS)
+
+
+def rarity(df: np.ndarray) -> np.ndarray:
+    """Document counts in a byte that keeps their order: exact below 128, then by powers of two."""
+    return np.where(df < 128, df, 121 + np.log2(df).astype(int)).astype(np.uint8)
+
+
 def send_runs(docs: DataFrame, n: int, buckets: int) -> DataFrame:
     """Every document's runs, dealt into buckets; one row a bucket for many documents."""
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,7 +99,7 @@ def send_runs(docs: DataFrame, n: int, buckets: int) -> DataFrame:
                     if edges[b] == edges[b + 1] and b != home:
                         continue
                     about = (known, named, b"".join(digests), packed(sizes, "<u4")) if b == home else (None,) * 4
-                    rows.append((b, name, *about, packed(np.bincount(owner[own], minlength=len(sets)), "<u4"),
+                    rows.append((b, name, *about, pack_owners(owner[own]),
                                  packed(runs[own] & np.uint64(0xFFFFFFFF), "<u4"), packed((runs[own] >> np.uint64(32)) & np.uint64(0xFF), "u1")))
                 columns = zip(*rows, strict=True)
                 kinds = [pa.int32(), pa.string(), *[pa.binary()] * 7]
@@ -90,24 +111,21 @@ def send_runs(docs: DataFrame, n: int, buckets: int) -> DataFrame:
 
 
 def keep_shared(table: pa.Table) -> pa.Table:
-    """One bucket's runs without those that only one document has, with their document counts."""
-    bucket = np.uint64(table["bucket"][0].as_py())
-    rows = table.drop_columns(["bucket", "low", "high", "counts"])
-    lows = [np.frombuffer(x, "<u4") for x in table["low"].to_pylist()]
-    runs = np.concatenate(lows).astype(np.uint64)
-    runs |= np.concatenate([np.frombuffer(x, "u1") for x in table["high"].to_pylist()]).astype(np.uint64) << np.uint64(32)
+    """One bucket's runs without those that only one document has, with how rare they are."""
+    bucket = table["bucket"][0].as_py()
+    lows, highs, steps = (table[name].to_pylist() for name in ("low", "high", "owners"))
+    runs = np.concatenate([unpack_runs(low, high, bucket) for low, high in zip(lows, highs, strict=True)])
     _, inverse, df = np.unique(runs, return_inverse=True, return_counts=True)
-    df = df[inverse]
-    counts, kept, kept_df, at = [], [], [], 0
-    for low, count in zip(lows, table["counts"].to_pylist(), strict=True):
-        count = np.frombuffer(count, "<u4")
-        own = slice(at, at + len(low))
-        at += len(low)
-        shared = df[own] > 1
-        counts.append(packed(np.bincount(np.repeat(np.arange(len(count)), count)[shared], minlength=len(count)), "<u4"))
-        kept.append(packed(runs[own][shared] | bucket << np.uint64(LOW_BITS), "<u8"))
-        kept_df.append(packed(df[own][shared], "<u4"))
-    for name, values in (("counts", counts), ("runs", kept), ("df", kept_df)):
+    shared, rare = (df > 1)[inverse], rarity(df)[inverse]
+    kept, at = [], 0
+    for low, high, own_steps in zip(lows, highs, steps, strict=True):
+        n = len(high)
+        own = shared[at:at + n]
+        kept.append((pack_owners(unpack_owners(own_steps, n)[own]), packed(np.frombuffer(low, "<u4")[own], "<u4"),
+                     packed(np.frombuffer(high, "u1")[own], "u1"), packed(rare[at:at + n][own], "u1")))
+        at += n
+    rows = table.drop_columns(["owners", "low", "high"])
+    for name, values in zip(("owners", "low", "high", "rarity"), zip(*kept, strict=True), strict=True):
         rows = rows.append_column(name, pa.array(values, pa.binary()))
     return rows
 
@@ -117,15 +135,15 @@ def gather_documents(percent: int):
     def gather(table: pa.Table) -> pa.Table:
         about = next(r for r in table.select(["ids", "named", "digests", "sizes"]).to_pylist() if r["ids"] is not None)
         ids, sizes = np.frombuffer(about["ids"], "<i8"), np.frombuffer(about["sizes"], "<u4").astype(np.int64)
-        counts = [np.frombuffer(c, "<u4") for c in table["counts"].to_pylist()]
-        owner = np.concatenate([np.repeat(np.arange(len(ids)), c) for c in counts])
-        runs = np.concatenate([np.frombuffer(r, "<u8") for r in table["runs"].to_pylist()])
-        df = np.concatenate([np.frombuffer(r, "<u4") for r in table["df"].to_pylist()])
+        parts = [c.to_pylist() for c in table.select(["owners", "low", "high", "bucket"]).columns]
+        owner = np.concatenate([unpack_owners(steps, len(high)) for steps, _, high, _ in zip(*parts, strict=True)])
+        runs = np.concatenate([unpack_runs(*part) for part in zip(*parts[1:], strict=True)])
+        rare = np.concatenate([np.frombuffer(r, "u1") for r in table["rarity"].to_pylist()])
         shared = np.bincount(owner, minlength=len(ids))
         hopeful = (100 * shared >= percent * sizes) & (sizes > 0)
         mine = hopeful[owner]
-        owner, runs, df = owner[mine], runs[mine], df[mine]
-        order = np.lexsort((runs, df, owner))
+        owner, runs, rare = owner[mine], runs[mine], rare[mine]
+        order = np.lexsort((runs, rare, owner))
         edges = np.searchsorted(owner[order], np.arange(len(ids) + 1))
         runs = runs[order]
         held = [packed(runs[edges[k]:edges[k + 1]], "<u8") if hopeful[k] else None for k in range(len(ids))]
@@ -224,15 +242,18 @@ def find_links(placed: DataFrame, percent: int) -> DataFrame:
     return ordered.mapInArrow(search, "a binary, b binary")
 
 
-def place_in_parts(sets: DataFrame, roots: DataFrame) -> DataFrame:
+def place_in_parts(documents: DataFrame, sets: DataFrame, roots: DataFrame) -> DataFrame:
     """Bring the members of each group together, large groups in parts.
 
     A group of g sides is searched in one part for each two sides and for each
     side, so any two members meet, and no part exceeds a bounded size.
     """
-    known = sets.join(roots.withColumnRenamed("node", "digest"), "digest")
-    weights = known.groupBy("root").agg(F.ceil(F.sum(F.length("runs") / 8) / PART_RUNS).cast("int").alias("sides"))
-    sided = known.join(weights, "root").withColumn("side", F.pmod(F.xxhash64("digest"), F.col("sides")).cast("int"))
+    members = roots.withColumnRenamed("node", "digest")
+    lengths = documents.where("runs is not null").groupBy("digest").agg(F.max(F.length("runs") / 8).alias("length"))
+    weights = lengths.join(members, "digest").groupBy("root").agg(F.ceil(F.sum("length") / PART_RUNS).cast("int").alias("sides"))
+    # the runs, by far the widest column, move only once more, into their parts
+    known = sets.join(members.join(weights, "root"), "digest")
+    sided = known.withColumn("side", F.pmod(F.xxhash64("digest"), F.col("sides")).cast("int"))
     meets = F.transform(F.sequence(F.lit(0), F.col("sides") - 1), lambda other: F.concat_ws(
         "-", F.least("side", other), F.greatest("side", other)))
     return (sided.withColumn("part", F.explode(meets)).repartition("root", "part")
@@ -252,11 +273,12 @@ def link_documents(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
     shared = send_runs(docs, n, buckets).groupBy("bucket").applyInArrow(keep_shared, ANSWERED)
     documents = stored(shared.groupBy("batch").applyInArrow(gather_documents(percent), DOCUMENT), "word-runs")
 
-    sets = documents.where("runs is not null").groupBy("digest", "n_shingles").agg(F.first("runs").alias("runs"))
+    sets = documents.where("runs is not null").groupBy("digest").agg(
+        F.first("n_shingles").alias("n_shingles"), F.first("runs").alias("runs"))
     rare = stored(rarest_runs(sets, percent), "rare-runs")
     hubs = rare.groupBy("run").agg(F.min("digest").alias("b"), F.max("digest").alias("__other")).where("b != __other")
     roots = connected(rare.join(hubs, "run").select(F.col("digest").alias("a"), "b"))
-    links = find_links(place_in_parts(sets, roots), percent)
+    links = find_links(place_in_parts(documents, sets, roots), percent)
     found = connected(links)
 
     ids = documents.select("doc_id", "n_shingles", "digest").join(found.withColumnRenamed("node", "digest"), "digest", "left")
