@@ -200,6 +200,7 @@ def cleanse_easyentry(raw: DataFrame, sites: DataFrame, tariffs: DataFrame, vat_
         F.lit(spec.provider).alias("provider"),
         F.col("_ingested_at"), F.col("_source_file"),
         F.col("duration_mins").alias("_raw_duration"),
+        *(F.col(c).alias(f"_raw_{c}") for c in ("site_name", "full_price", "discounted_price", "vat_pct", "charged")),
     )
     duration, outcome = repaired_duration(F.col("_raw_duration"), F.col("entry_timestamp"),
                                           F.col("exit_timestamp"), flip_negative=True)

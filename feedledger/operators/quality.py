@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedledger.functions.money import cents, dec, ratio, to_money
-from feedledger.specs import MONEY, VAT_RATE
+from feedledger.specs import MONEY, PROVIDERS, RATE, VAT_RATE
 
 BARRIERLESS = "barrierless"
 PENNY = Decimal("0.01")
@@ -63,6 +63,19 @@ def quality_report(txns: DataFrame, rules) -> DataFrame:
     return counts.select(F.inline(rows))
 
 
+def quality_report_by_provider(txns: DataFrame, rules) -> DataFrame:
+    """The violations of each rule per provider, zeros included, in a single pass."""
+    cells = [(rid, name, provider, pred) for rid, name, pred in rules for provider in PROVIDERS]
+    counts = txns.agg(*[F.count_if(pred & (F.col("provider") == provider)).alias(f"{provider}_{rid}")
+                        for rid, _, provider, pred in cells])
+    rows = F.array(*[
+        F.struct(F.lit(rid).cast("int").alias("rule_id"), F.lit(name).alias("rule_name"),
+                 F.lit(provider).alias("provider"), F.col(f"{provider}_{rid}").cast("long").alias("violations"))
+        for rid, name, provider, _ in cells
+    ])
+    return counts.select(F.inline(rows))
+
+
 def residual_profile(txns: DataFrame) -> DataFrame:
     """How far discount + discounted gross strays from gross, in one row."""
     with_diff = txns.select(_residual().alias("diff"))
@@ -105,6 +118,21 @@ def before_after(vendpark_wide: DataFrame) -> DataFrame:
     )
 
 
+def before_after_easyentry(easyentry_wide: DataFrame) -> DataFrame:
+    """EasyEntry's delivered text beside the cleansed values, one row per feed line."""
+    return easyentry_wide.select(
+        "transaction_id", "ticket_number", F.col("_site_type").alias("site_type"),
+        F.col("_raw_site_name").alias("raw_site_name"), F.col("_site_name").alias("site_name"),
+        F.col("_raw_full_price").alias("raw_full_price"), F.col("gross_charge").cast(MONEY),
+        F.col("_raw_discounted_price").alias("raw_discounted_price"),
+        F.col("discounted_gross").cast(MONEY), F.col("discount_amount").cast(MONEY),
+        F.col("_raw_vat_pct").alias("raw_vat_pct"), F.col("vat_rate").cast(RATE),
+        F.col("_raw_charged").alias("raw_charged"), F.col("amount_paid").cast(MONEY),
+        F.col("net_amount_paid").cast(MONEY), F.col("_raw_duration").alias("raw_duration_mins"),
+        F.col("duration_minutes").cast("int"), F.col("paid_duration_minutes").cast("int"),
+    )
+
+
 def vat_rate_check(financial: DataFrame, expected=Decimal("20.00"), tolerance=Decimal("0.05")) -> DataFrame:
     """Provider and processor rows whose effective VAT rate strays too far."""
     rate = F.col("effective_vat_rate_pct")

@@ -28,6 +28,14 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return q.quality_report(Ledger(spark, folder).transactions(), q.current_rules())
 
 
+def quality_report_by_provider(spark: SparkSession, folder: str) -> DataFrame:
+    return q.quality_report_by_provider(Ledger(spark, folder).transactions(), q.current_rules())
+
+
+def before_after_easyentry(spark: SparkSession, folder: str) -> DataFrame:
+    return q.before_after_easyentry(Ledger(spark, folder).easyentry_wide())
+
+
 def legacy_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return q.quality_report(Ledger(spark, folder).legacy_transactions(), q.legacy_rules())
 

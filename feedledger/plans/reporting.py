@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from feedledger.functions.times import month_label, utc_date
 from feedledger.operators import marts as m
 from feedledger.plans.ledger import Ledger
+from feedledger.specs import CURRENT_FEEDS, MONEY
 
 # Period label the published site summary carries (one reporting month).
 DEFAULT_PERIOD_LABEL = "2026-03"
 # Months the period comparison contrasts by default.
 DEFAULT_BASE_MONTH = "2026-02"
 DEFAULT_OTHER_MONTH = "2026-03"
+# The past moment (UTC) whose figures restated months are compared with.
+DEFAULT_AS_OF = "2026-03-02 00:00:00"
 
 
 # Current marts ------------------------------------------------------------
@@ -89,6 +92,75 @@ def discount_report_view(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _displayed(mart: DataFrame, order: tuple[str, ...], columns: tuple[str, ...]) -> DataFrame:
+    """A mart's ``columns`` with their place in ``order``, NULL last.
+
+    The place comes from one global sort, of a mart that is far smaller than the fact.
+    """
+    place = F.row_number().over(Window.orderBy(*(F.col(c).asc_nulls_last() for c in order)))
+    return mart.select(place.cast("int").alias("position"), *columns)
+
+
+def financial_report_view(spark: SparkSession, folder: str) -> DataFrame:
+    """The financial mart as displayed: gross against net per provider and processor."""
+    return _displayed(financial_summary(spark, folder), ("provider", "psp"), (
+        "provider", "psp", "transaction_count", "total_gross_charge", "total_net_charge", "total_discount_gross",
+        "total_vat_collected", "total_net_paid", "total_gross_paid", "effective_vat_rate_pct"))
+
+
+def monthly_report_view(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly mart as displayed: each site's months one below the other."""
+    return _displayed(monthly_summary(spark, folder), ("canonical_site_id", "month_label", "provider"), (
+        "month_label", "canonical_site_id", "site_name", "site_type", "total_transactions", "total_gross_charge",
+        "total_discounts", "total_vat", "total_net_paid", "avg_daily_revenue", "peak_daily_revenue", "cash_pct",
+        "amex_pct", "discounted_pct", "vrm_capture_pct"))
+
+
+def site_revenue_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue per site over both feed generations, with the change
+    from the calendar month before (NULL where either month's is unknown)."""
+    ledger = Ledger(spark, folder)
+
+    def payments(txns: DataFrame, time: str, paid: str) -> DataFrame:
+        return txns.select(month_label(utc_date(F.col(time))).alias("month_label"), "canonical_site_id",
+                           "site_name", "transaction_id", F.col(paid).alias("_paid"))
+
+    both = payments(ledger.legacy_transactions(), "entry_timestamp", "charge_amount").union(
+        payments(ledger.transactions(), "transaction_time", "amount_paid"))
+    monthly = both.groupBy("month_label", "canonical_site_id").agg(
+        F.max("site_name").alias("site_name"), F.count("transaction_id").alias("transactions"),
+        F.sum("_paid").cast(MONEY).alias("revenue"))
+    months = Window.partitionBy("canonical_site_id").orderBy("month_label")
+    month_before = month_label(F.add_months(F.to_date(F.concat("month_label", F.lit("-01"))), -1))
+    change = F.when(F.lag("month_label").over(months) == month_before, F.col("revenue") - F.lag("revenue").over(months))
+    return monthly.withColumn("revenue_change", change.cast(MONEY)).select(
+        "month_label", "canonical_site_id", "site_name", "transactions", "revenue", "revenue_change")
+
+
+def restated_months(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Takings of each site's closed months as known at ``as_of`` and as known now.
+
+    The fact is conformed twice, since a stay that arrives later can take the
+    place of one that was counted before.
+    """
+    now = Ledger(spark, folder)
+    moment = F.lit(as_of).cast("timestamp")
+    then = Ledger(spark, folder, dimensions=now, tables={
+        spec.table: now.table(spec.table).where(F.col("_ingested_at") <= moment) for spec in CURRENT_FEEDS})
+
+    def payments(ledger: Ledger, known: str) -> DataFrame:
+        return ledger.transactions().select(
+            month_label(utc_date(F.col("transaction_time"))).alias("month_label"), "canonical_site_id",
+            "transaction_id", "amount_paid", F.lit(known).alias("_known"))
+
+    both = payments(then, "then").union(payments(now, "now")).where(F.col("month_label") < month_label(utc_date(moment)))
+    monthly = both.groupBy("month_label", "canonical_site_id").agg(
+        *(F.count(F.when(F.col("_known") == k, F.col("transaction_id"))).alias(f"transactions_{k}") for k in ("then", "now")),
+        *(F.sum(F.when(F.col("_known") == k, F.col("amount_paid"))).cast(MONEY).alias(f"paid_{k}") for k in ("then", "now")))
+    change = F.coalesce("paid_now", F.lit(0)) - F.coalesce("paid_then", F.lit(0))
+    return monthly.withColumn("paid_change", change.cast(MONEY))
+
+
 def compare_periods(spark: SparkSession, folder: str, base: str = DEFAULT_BASE_MONTH,
                     other: str = DEFAULT_OTHER_MONTH) -> DataFrame:
     return m.compare_periods(monthly_summary(spark, folder), base, other)
