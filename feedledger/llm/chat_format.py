@@ -7,7 +7,8 @@ hash of another one is such a snapshot and is left out; of equal conversations
 the one with the smallest id stays.
 
 Prefix hashes are sums of hashes of (turn, role, text).  Sums can be formed in
-parts, so a very long conversation is summed in segments side by side.
+parts, so a very long conversation is summed in segments side by side.  The
+texts move once, into their segments; all else that moves is narrow.
 """
 
 from __future__ import annotations
@@ -15,52 +16,56 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Turns of one conversation that are summed, and rendered, together.
-SEGMENT_TURNS = 512
+#: So many turns of one conversation, as a power of two, are summed and rendered together.
+SEGMENT_BITS = 9
 #: Three sums of 40-bit hashes tell prefixes apart and leave room for 8 million turns.
 HASH_SEEDS = (11, 23, 47)
 HASH_RANGE = 2 ** 40
 
-SUMS = [f"__sum{k}" for k in range(len(HASH_SEEDS))]
+SUMS = ["turns_so_far", *(f"sum_{k}" for k in range(len(HASH_SEEDS)))]
+#: A conversation is known by two columns without NULLs, so that joins keep rows where they lie.
+CONVERSATION = ["unnamed", "conv"]
+SEGMENT = [*CONVERSATION, "part"]
 
 
-def cleaned_turns(conversations: DataFrame) -> DataFrame:
-    """Typed turns with their segment; repeated rows count once."""
+def gather_segments(conversations: DataFrame) -> DataFrame:
+    """One row per segment with its turns in order; repeated rows count once."""
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(-1))
-    return conversations.select(
-        F.col("conv_id").cast("long").alias("conv_id"), turn.alias("turn"),
-        F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"),
-    ).distinct().withColumn("part", F.expr(f"turn div {SEGMENT_TURNS}"))
-
-
-def prefix_hashes(turns: DataFrame) -> DataFrame:
-    """For every turn the sums over all turns up to it and their number."""
-    hashed = turns.select("conv_id", "part", "turn", F.lit(1).cast("long").alias("__turns"), *(
-        F.pmod(F.xxhash64(F.lit(seed), "turn", "role", "text"), F.lit(HASH_RANGE)).alias(name)
-        for seed, name in zip(HASH_SEEDS, SUMS, strict=True)))
-    values = ["__turns", *SUMS]
-    parts = hashed.groupBy("conv_id", "part").agg(*(F.sum(v).alias(v) for v in values))
-    before = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.select(F.col("conv_id").alias("__conv"), F.col("part").alias("__part"),
-                         *(F.coalesce(F.sum(v).over(before), F.lit(0)).alias(f"{v}_before") for v in values))
-    here = Window.partitionBy("conv_id", "part").orderBy("turn")  # turns with the same number go together
-    summed = hashed.select("conv_id", "part", "turn", *(F.sum(v).over(here).alias(v) for v in values))
-    return (summed.join(parts, F.col("conv_id").eqNullSafe(F.col("__conv")) & (F.col("part") == F.col("__part")))
-            .select("conv_id", "turn", *((F.col(v) + F.col(f"{v}_before")).alias(v) for v in values)))
-
-
-def maximal_conversations(turns: DataFrame) -> DataFrame:
-    """Ids of the conversations that are no beginning of another, with their number of turns."""
-    key = ["__turns", *SUMS]
-    prefixes = prefix_hashes(turns)
-    whole = prefixes.groupBy("conv_id").agg(F.max(F.struct(*key)).alias("__last"))
+    said = F.struct(turn.alias("turn"), F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    conv = F.col("conv_id").cast("long")
+    rows = conversations.select(conv.isNull().alias("unnamed"), F.coalesce(conv, F.lit(0)).alias("conv"),
+                                F.shiftright(F.greatest(turn, F.lit(0)), SEGMENT_BITS).alias("part"), said.alias("said"))
+    return rows.groupBy(*SEGMENT).agg(F.sort_array(F.collect_set("said")).alias("turns"))
+
+
+def hash_turns(segments: DataFrame) -> DataFrame:
+    """Every turn as the values that prefix hashes are summed from."""
+    hashes = (F.pmod(F.xxhash64(F.lit(seed), "turn", "role", "text"), F.lit(HASH_RANGE)) for seed in HASH_SEEDS)
+    values = zip(SUMS, (F.lit(1).cast("long"), *hashes), strict=True)
+    return segments.select(*SEGMENT, F.inline("turns")).select(*SEGMENT, "turn", *(v.alias(name) for name, v in values))
+
+
+def segment_sums(hashed: DataFrame) -> DataFrame:
+    """For every segment the sums before it and those of its whole conversation."""
+    whole = Window.partitionBy(*CONVERSATION)
+    before = whole.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    return hashed.groupBy(*SEGMENT).agg(*(F.sum(v).alias(v) for v in SUMS)).select(
+        *SEGMENT, *(F.coalesce(F.sum(v).over(before), F.lit(0)).alias(f"{v}_before") for v in SUMS),
+        *(F.sum(v).over(whole).alias(f"{v}_in_all") for v in SUMS))
+
+
+def maximal_conversations(segments: DataFrame) -> DataFrame:
+    """The conversations that are no beginning of another, with their parts and number of turns."""
+    hashed = hash_turns(segments)
+    sums = segment_sums(hashed)
+    whole = sums.groupBy(*CONVERSATION).agg(*(F.max(f"{v}_in_all").alias(v) for v in SUMS), F.collect_list("part").alias("parts"))
     # equal conversations are one; the smallest id stands for them
-    kept = whole.groupBy("__last").agg(F.min("conv_id").alias("conv_id"), F.count(F.lit(1)).alias("copies"))
-    last = whole.select("conv_id", F.col("__last.__turns").alias("__length"))
-    earlier = (prefixes.join(last.withColumnRenamed("conv_id", "__conv"), F.col("conv_id").eqNullSafe(F.col("__conv")))
-               .where(F.col("__turns") < F.col("__length")).select(F.struct(*key).alias("__last")).distinct())
-    return (kept.join(earlier, "__last", "left_anti")
-            .select("conv_id", F.col("__last.__turns").alias("n_turns"), "copies"))
+    kept = whole.groupBy(*SUMS).agg(F.min(F.struct(*CONVERSATION, "parts")).alias("first"), F.count(F.lit(1)).alias("copies"))
+    here = Window.partitionBy(*SEGMENT).orderBy("turn")  # turns with the same number go together
+    prefixes = hashed.select(*SEGMENT, *(F.sum(v).over(here).alias(v) for v in SUMS)).join(sums, SEGMENT).select(
+        "turns_so_far_in_all", *((F.col(v) + F.col(f"{v}_before")).alias(v) for v in SUMS))
+    earlier = prefixes.where("turns_so_far < turns_so_far_in_all").select(*SUMS).distinct()
+    return kept.join(earlier, SUMS, "left_anti").select("first.*", F.col("turns_so_far").alias("n_turns"), "copies")
 
 
 def chat_markup(role: Column, text: Column) -> Column:
@@ -74,15 +79,15 @@ def format_conversations(conversations: DataFrame, markup=chat_markup) -> DataFr
     Returns conv_id, part, n_turns, copies and text.  A conversation of up to
     512 turn numbers is one row with part 0; a longer one is several, whose
     texts in the order of part make up the whole.  NULL roles and texts count
-    as empty, a turn without a number comes first, a NULL conv_id is a conversation of its own, and repeated rows count once.
+    as empty, a turn without a number comes first, a NULL conv_id is a
+    conversation of its own, and repeated rows count once.
     """
-    turns = cleaned_turns(conversations)
-    kept = maximal_conversations(turns).withColumnRenamed("conv_id", "__kept")
-    rendered = turns.join(kept, F.col("conv_id").eqNullSafe(F.col("__kept")))
-    in_order = F.sort_array(F.collect_list(F.struct("turn", "role", markup(F.col("role"), F.col("text")).alias("said"))))
-    return (rendered.groupBy("conv_id", "part", "n_turns", "copies").agg(in_order.alias("turns"))
-            .select("conv_id", F.col("part").cast("int").alias("part"), "n_turns", "copies",
-                    F.array_join("turns.said", "").alias("text")))
+    segments = gather_segments(conversations)
+    kept = maximal_conversations(segments).withColumn("part", F.explode("parts"))
+    said = F.transform("turns", lambda turn: markup(turn["role"], turn["text"]))
+    return segments.join(kept, SEGMENT).select(
+        F.when(~F.col("unnamed"), F.col("conv")).alias("conv_id"), F.col("part").cast("int").alias("part"),
+        "n_turns", "copies", F.array_join(said, "").alias("text"))
 
 
 def chat_report(spark: SparkSession, folder: str) -> DataFrame:
