@@ -226,6 +226,33 @@ def daily_site_stats(reported: DataFrame, revenue: str = "amount_paid") -> DataF
     return _daily_rollup(daily, ["canonical_site_id"])
 
 
+DAILY_STATS = ("peak_daily_revenue", "peak_daily_transactions", "avg_daily_revenue", "avg_daily_transactions")
+
+
+def _with_daily_stats(daily: DataFrame, revenue: str) -> DataFrame:
+    """Rows of a site, month and day with the peaks and means of that site's days in the month.
+
+    A day may be spread over several rows (a site with two providers), so each
+    of them carries the whole day and one stands for it in the means.  Rows
+    without a site get NULL.  All sums come from ``daily`` itself, which holds
+    far fewer rows than the fact.
+    """
+    site = Window.partitionBy("month_label", "canonical_site_id")
+    day = Window.partitionBy("month_label", "canonical_site_id", "transaction_date")
+    one_of_day = F.row_number().over(day.orderBy("provider")) == 1
+    days = daily.repartition("month_label", "canonical_site_id").withColumns({
+        "_day_revenue": F.when(one_of_day, F.sum(revenue).over(day)), "_day_n": F.when(one_of_day, F.sum("_n").over(day)),
+    }).withColumns({
+        "_peak": F.max("_day_revenue").over(site), "_peak_n": F.max("_day_n").over(site),
+        "_sum": F.sum("_day_revenue").over(site), "_sum_days": F.count("_day_revenue").over(site),
+        "_sum_n": F.sum("_day_n").over(site), "_days": F.count("_day_n").over(site),
+    })
+    stats = (F.col("_peak").cast(MONEY), F.col("_peak_n"), mean_money(F.col("_sum"), F.col("_sum_days")),
+             ratio(F.col("_sum_n"), F.col("_days"), 1, ONE_PLACE))
+    known = F.col("canonical_site_id").isNotNull()
+    return days.select(*daily.columns, *(F.when(known, stat).alias(name) for name, stat in zip(DAILY_STATS, stats, strict=True)))
+
+
 MONTHLY_KEYS = ("canonical_site_id", "site_name", "city", "capacity", "site_type", "provider")
 
 
@@ -237,8 +264,8 @@ def period_summary(reported: DataFrame, label: str | None = None) -> DataFrame:
     'YYYY-MM'.  With a label every row counts under that label, whatever
     its payment month, and daily statistics span all dates.
 
-    Monthly totals and per-site daily statistics need different columns, so
-    the fact is read and pre-aggregated once for each.
+    The fact is read once and aggregated by day; totals and daily statistics
+    both come from those days.
     """
     month = F.lit(label) if label is not None else month_label(F.col("transaction_date"))
     keyed = reported.withColumn("month_label", month)
@@ -256,7 +283,7 @@ def period_summary(reported: DataFrame, label: str | None = None) -> DataFrame:
         F.count_if(_filled("discount_code")).alias("_discounted"),
         F.count_if(_filled("vrm")).alias("_vrm"),
     )
-    totals = daily.groupBy(*keys).agg(
+    totals = _with_daily_stats(daily, "_paid").groupBy(*keys).agg(
         F.sum("_n").alias("total_transactions"),
         F.sum("_gross").cast(MONEY).alias("total_gross_charge"),
         F.sum("_discount").cast(MONEY).alias("total_discounts"),
@@ -268,27 +295,17 @@ def period_summary(reported: DataFrame, label: str | None = None) -> DataFrame:
         F.sum("_cash").alias("_cash"), F.sum("_amex").alias("_amex"),
         F.sum("_discounted").alias("_discounted"), F.sum("_vrm").alias("_vrm"),
         F.count("transaction_date").alias("active_days"),
-    )
-    site_days = daily.where(F.col("canonical_site_id").isNotNull()).groupBy(
-        "month_label", "canonical_site_id", "transaction_date",
-    ).agg(F.sum("_paid").alias("_day_revenue"), F.sum("_n").alias("_day_n"))
-    stats = _daily_rollup(site_days, ["month_label", "canonical_site_id"]).withColumnsRenamed(
-        {"month_label": "_s_month", "canonical_site_id": "_s_site"})
-    joined = totals.join(
-        stats,
-        totals["month_label"].eqNullSafe(stats["_s_month"]) & (totals["canonical_site_id"] == stats["_s_site"]),
-        "left",
+        *(F.max(stat).alias(stat) for stat in DAILY_STATS),
     )
     n = F.col("total_transactions")
-    return joined.select(
+    return totals.select(
         "month_label", *MONTHLY_KEYS, "total_transactions", "total_gross_charge", "total_discounts",
         "total_vat", "total_net_paid", "total_amount_paid", "avg_gross_charge", "avg_duration_minutes",
         _pct(F.col("_cash"), n).alias("cash_pct"),
         _pct(F.col("_amex"), n).alias("amex_pct"),
         _pct(F.col("_discounted"), n).alias("discounted_pct"),
         _pct(F.col("_vrm"), n).alias("vrm_capture_pct"),
-        "active_days", "peak_daily_revenue", "peak_daily_transactions", "avg_daily_revenue",
-        "avg_daily_transactions",
+        "active_days", *DAILY_STATS,
     )
 
 
@@ -346,19 +363,21 @@ def top_by_month(summary: DataFrame, measure: str, k: int = 5, keep=("site_name"
 
 
 def compare_periods(monthly: DataFrame, base: str, other: str) -> DataFrame:
-    """Each site's gross and net in two months, for sites present in both."""
-    def month(label, prefix):
-        return monthly.where((F.col("month_label") == label) & F.col("canonical_site_id").isNotNull()).select(
-            "canonical_site_id",
-            F.col("site_name").alias(f"{prefix}_site_name"),
-            F.col("total_gross_charge").alias(f"{prefix}_gross"),
-            F.col("total_net_paid").alias(f"{prefix}_net"),
-        )
-    joined = month(base, "base").join(month(other, "other"), "canonical_site_id", "inner")
-    return joined.select(
-        "canonical_site_id", F.col("other_site_name").alias("site_name"), "base_gross", "other_gross",
-        (F.col("other_gross") - F.col("base_gross")).cast(MONEY).alias("gross_change"),
-        "base_net", "other_net",
+    """Each site's gross and net in two months, for sites present in both.
+
+    Both months are picked out of one pass over the summary.
+    """
+    def rows_of(label: str) -> Column:
+        row = F.struct("site_name", F.col("total_gross_charge").alias("gross"), F.col("total_net_paid").alias("net"))
+        return F.collect_list(F.when(F.col("month_label") == label, row))
+
+    sides = monthly.where(F.col("month_label").isin(base, other) & F.col("canonical_site_id").isNotNull()).groupBy(
+        "canonical_site_id").agg(rows_of(base).alias("base"), rows_of(other).alias("other"))
+    pairs = sides.withColumn("base", F.explode("base")).withColumn("other", F.explode("other"))
+    return pairs.select(
+        "canonical_site_id", "other.site_name", F.col("base.gross").alias("base_gross"), F.col("other.gross").alias("other_gross"),
+        (F.col("other.gross") - F.col("base.gross")).cast(MONEY).alias("gross_change"),
+        F.col("base.net").alias("base_net"), F.col("other.net").alias("other_net"),
     )
 
 
@@ -445,7 +464,7 @@ def legacy_monthly_summary(reported: DataFrame) -> DataFrame:
         F.count_if(F.col("acquirer") == AMEX).alias("_amex"),
         F.count_if(F.col("discount_code").isNotNull()).alias("_discounted"),
     )
-    totals = daily.groupBy(*keys).agg(
+    totals = _with_daily_stats(daily, "_rev").groupBy(*keys).agg(
         F.sum("_n").alias("total_transactions"),
         F.sum("_rev").cast(MONEY).alias("total_revenue"),
         mean_money(F.sum("_rev"), F.sum("_rev_n")).alias("avg_charge_per_transaction"),
@@ -453,26 +472,16 @@ def legacy_monthly_summary(reported: DataFrame) -> DataFrame:
         F.sum("_cash").alias("_cash"), F.sum("_amex").alias("_amex"),
         F.sum("_discounted").alias("_discounted"),
         F.count("transaction_date").alias("active_days"),
-    )
-    site_days = daily.where(F.col("canonical_site_id").isNotNull()).groupBy(
-        "month_label", "canonical_site_id", "transaction_date",
-    ).agg(F.sum("_rev").alias("_day_revenue"), F.sum("_n").alias("_day_n"))
-    stats = _daily_rollup(site_days, ["month_label", "canonical_site_id"]).withColumnsRenamed(
-        {"month_label": "_s_month", "canonical_site_id": "_s_site"})
-    joined = totals.join(
-        stats,
-        totals["month_label"].eqNullSafe(stats["_s_month"]) & (totals["canonical_site_id"] == stats["_s_site"]),
-        "left",
+        *(F.max(stat).alias(stat) for stat in DAILY_STATS),
     )
     n = F.col("total_transactions")
-    return joined.select(
+    return totals.select(
         "month_label", *LEGACY_MONTHLY_KEYS, "total_transactions", "total_revenue",
         "avg_charge_per_transaction", "avg_duration_minutes",
         _pct(F.col("_cash"), n).alias("cash_pct"),
         _pct(F.col("_amex"), n).alias("amex_pct"),
         _pct(F.col("_discounted"), n).alias("discounted_pct"),
-        "active_days", "peak_daily_revenue", "peak_daily_transactions", "avg_daily_revenue",
-        "avg_daily_transactions",
+        "active_days", *DAILY_STATS,
     )
 
 

@@ -72,3 +72,10 @@ def test_odd_tables_run_through_the_reports(spark, data_root):
         assert "repeats provider keys" in str(repeated_keys)
         return
     assert all(r["difference"] == 0 for r in rows)
+
+
+@pytest.mark.parametrize("job", [reporting.monthly_summary, reporting.labelled_period_summary,
+                                 reporting.compare_periods, reporting.top_sites_by_gross])
+def test_period_reports_read_each_feed_once(spark, small_folder, job):
+    plan = job(spark, small_folder)._jdf.queryExecution().sparkPlan().toString()
+    assert sum("FileScan" in line and "net_charge#" in line for line in plan.splitlines()) == 1
