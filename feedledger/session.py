@@ -24,13 +24,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be set (for example to a distributed file system
-    path); every executor can read what is written there.  Only where it is
-    unset, as in a local test session, a fresh local folder is created and
-    recorded in the session, so later calls agree.
+    path); every executor can read what is written there.  Where it is unset, a
+    new folder is recorded in the session, so later calls agree: a temporary
+    one in a local session, else one under the warehouse, which all executors
+    share.
     """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not root:
-        root = tempfile.mkdtemp(prefix="feedledger-")
+        if spark.sparkContext.master.startswith("local"):
+            root = tempfile.mkdtemp(prefix="feedledger-")
+        else:
+            root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/feedledger-{uuid.uuid4().hex}"
         spark.conf.set(CHECKPOINT_DIR_KEY, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd-checkpoints")
