@@ -1,10 +1,14 @@
 """A corpus resampled to target shares of sources, languages and topics.
 
 Documents are counted in cells, one for each source, language and topic that
-occur together.  Iterative proportional fitting scales the cells' tokens to the
-wanted total of each source, then language, then topic, again and again, until
-all three hold at once.  A cell's fitted tokens over its own give the rate at
-which its documents are kept, and a seeded hash decides on each document.
+occur together.  Each source, language and topic has a wanted number of tokens
+and a factor.  Factors are fitted in turn, again and again, until the groups
+hold what is wanted; the product of a cell's three factors is the rate at which
+its documents are kept, and a seeded hash decides on each document.
+
+No document is repeated, so a group with fewer tokens than wanted is kept as it
+is.  It does not lower the others: how much of a large group stays depends on
+its own size, however many rare groups the corpus has.
 """
 
 from __future__ import annotations
@@ -39,42 +43,54 @@ def text_topic(text: Column) -> Column:
 
 def fitted_cells(cells: DataFrame, targets: dict[str, DataFrame] | None = None,
                  flattening: float = FLATTENING, rounds: int = FITTING_ROUNDS) -> DataFrame:
-    """Add ``fitted``, the cell's tokens after fitting, and ``rate``, from 0 to 1.
+    """Add ``rate``, from 0 to 1, and ``fitted``, the tokens that it leaves of the cell.
 
     ``cells`` holds source, lang, topic and tokens, one row for each
     combination.  ``targets`` may give a DataFrame (value, share) for a margin;
-    values that it does not name get share 0.  Other margins aim at shares
-    proportional to tokens ** flattening.
+    values that it does not name get share 0.  Given shares are met exactly
+    where the cells allow it, so the total is what the scarcest of their groups
+    can fill.  In other margins no group exceeds a share proportional to
+    tokens ** flattening, and groups that have less stay whole.
     """
     # Cells are a summary with one row a combination: they are fitted in one
     # partition, where the windows of all rounds need no further shuffle.
-    fit = cells.withColumn("fitted", F.col("tokens").cast("double")).repartition(1)
+    fit = cells.repartition(1)
+    targets = targets or {}
+    everything = Window.partitionBy()
+    total = F.sum("tokens").over(everything).cast("double")
     for margin in MARGINS:
-        given = (targets or {}).get(margin)
+        given = targets.get(margin)
         own = Window.partitionBy(margin)
+        size = F.sum("tokens").over(own)
         if given is None:
-            wanted = F.pow(F.sum("tokens").over(own), F.lit(flattening))
-            # each group's wish is split over its cells so that a plain sum adds it up once
-            fit = fit.withColumn(f"__part_{margin}", wanted / F.count(F.lit(1)).over(own))
+            wish = F.pow(size, F.lit(flattening))
         else:
-            named = given.select(F.col("value").alias("__value"), F.col("share").cast("double").alias("__share"))
-            fit = (fit.join(F.broadcast(named), F.col(margin).eqNullSafe(F.col("__value")), "left")
-                   .withColumn(f"__part_{margin}", F.coalesce("__share", F.lit(0.0)) / F.count(F.lit(1)).over(own))
-                   .drop("__value", "__share"))
-    everything = Window.partitionBy()
-    for margin in MARGINS:
-        part = F.col(f"__part_{margin}")
-        fit = fit.withColumn(f"__share_{margin}", F.sum(part).over(Window.partitionBy(margin)) / F.sum(part).over(everything))
-    total = F.sum("tokens").over(everything)
+            named = given.select(F.col("value").alias("__value"), F.col("share").cast("double").alias("__wish"))
+            fit = fit.join(F.broadcast(named), F.col(margin).eqNullSafe(F.col("__value")), "left").drop("__value")
+            wish = F.coalesce("__wish", F.lit(0.0))
+        # each group's wish is split over its cells so that a plain sum adds it up once
+        fit = fit.withColumn("__part", F.when(size > 0, wish / F.count(F.lit(1)).over(own)).otherwise(F.lit(0.0))).drop("__wish")
+        share = F.try_divide(F.sum("__part").over(own), F.sum("__part").over(everything))
+        fit = fit.withColumns({f"__share_{margin}": F.coalesce(share, F.lit(0.0)), f"__factor_{margin}": F.lit(1.0)}).drop("__part")
+        if given is not None:
+            fillable = F.when(F.col(f"__share_{margin}") > 0, size / F.col(f"__share_{margin}"))
+            fit = fit.withColumn("__fillable", fillable)
+            total = F.least(total, F.min("__fillable").over(everything))
+            fit = fit.withColumn("__total", total).drop("__fillable")
+            total = F.col("__total")
     fit = fit.withColumn("__total", total)
-    for margin in MARGINS * rounds:
-        sums = F.sum("fitted").over(Window.partitionBy(margin))
-        fit = fit.withColumn("fitted", F.when(
-            sums > 0, F.col("fitted") * F.col("__total") * F.col(f"__share_{margin}") / sums).otherwise(F.lit(0.0)))
-    pace = F.when(F.col("tokens") > 0, F.col("fitted") / F.col("tokens")).otherwise(F.lit(0.0))
-    fit = fit.withColumn("__pace", pace)
-    most = F.max("__pace").over(everything)
-    return fit.select(*MARGINS, "tokens", "fitted", F.when(most > 0, F.col("__pace") / most).otherwise(F.lit(0.0)).alias("rate"))
+
+    product = reduce(lambda a, b: a * b, (F.col(f"__factor_{m}") for m in MARGINS))
+    for margin in sorted(MARGINS, key=lambda m: m in targets) * rounds:  # given shares have the last word
+        own, factor = Window.partitionBy(margin), F.col(f"__factor_{margin}")
+        others = reduce(lambda a, b: a * b, (F.col(f"__factor_{m}") for m in MARGINS if m != margin))
+        whole = product > 1  # cells that can give no more; the group's other cells share the rest
+        left = F.col("__total") * F.col(f"__share_{margin}") - F.sum(F.when(whole, F.col("tokens")).otherwise(F.lit(0))).over(own)
+        scalable = F.sum(F.when(whole, F.lit(0.0)).otherwise(F.col("tokens") * others)).over(own)
+        fitting = F.coalesce(F.try_divide(F.greatest(left, F.lit(0.0)), scalable), factor)
+        fit = fit.withColumn(f"__factor_{margin}", fitting if margin in targets else F.least(fitting, F.lit(1.0)))
+    rate = F.when(F.col("tokens") > 0, F.least(product, F.lit(1.0))).otherwise(F.lit(0.0))
+    return fit.withColumn("rate", rate).select(*MARGINS, "tokens", (F.col("tokens") * F.col("rate")).alias("fitted"), "rate")
 
 
 def mix(docs: DataFrame, targets: dict[str, DataFrame] | None = None, topic: Column | None = None,

@@ -136,6 +136,16 @@ def test_mixture_meets_its_targets(spark):
     assert fitted.agg(F.max("rate")).first()[0] == 1.0
 
 
+def test_rare_cells_leave_the_mixture_of_others_alone(spark):
+    schema = "source string, lang string, topic string, tokens long"
+    large = [("a", "en", "x", 900_000), ("a", "fr", "y", 100_000), ("b", "en", "y", 300_000), ("b", "fr", "x", 70_000)]
+    rare = [(f"rare{k}", f"l{k}", "x", 20) for k in range(3)]
+    before, after = ({r.source + r.lang: r.rate for r in mixing.fitted_cells(spark.createDataFrame(rows, schema)).collect()}
+                     for rows in (large, large + rare))
+    assert all(after[cell] == pytest.approx(rate, abs=0.01) for cell, rate in before.items())
+    assert before["aen"] < before["bfr"] == 1.0 and all(after[f"rare{k}l{k}"] > 0.9 for k in range(3))
+
+
 def test_mixture_of_odd_rows(spark, odd):
     assert mixing.mix(odd).where("keep_rate is not null").count() == odd.count()
 
