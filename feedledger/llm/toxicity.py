@@ -3,8 +3,10 @@
 A word is the bag of its character n-grams.  Their embeddings are averaged and
 a linear softmax on the average says how toxic the word is, so a misspelling
 that was never seen still shares most n-grams with the word it stems from.  A
-text is as toxic as its worst words: word scores are pooled by log-sum-exp, and
-embeddings and softmax are trained together on the labels of whole texts.
+text is as toxic as its worst words: the scores of its strongest few are pooled
+by log-sum-exp, so harmless words never add up, however long a text is.
+Embeddings and softmax are trained together on the labels of whole texts, where
+all words are pooled, so that each of them is learned from.
 
 The model is fitted in numpy on a bounded sample of labelled documents.  As
 averaging and softmax are linear, scoring needs one number for each n-gram.
@@ -14,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from heapq import nlargest
 from math import fsum
 
 import numpy as np
@@ -28,6 +31,8 @@ WIDTH = 16
 SAMPLE_TOXIC, SAMPLE_CLEAN, SAMPLE_CHARS = 3000, 6000, 40_000
 #: From this score on a text counts as toxic.
 THRESHOLD = 0.3
+#: A text's score is pooled over so many of its words, those with the highest scores.
+STRONGEST = 8
 #: Word scores that a worker remembers before it starts anew.
 REMEMBERED_WORDS = 200_000
 #: A small sample is gone through more often, until so many steps were taken.
@@ -185,7 +190,7 @@ def add_toxicity(docs: DataFrame, model: Model, column: str = "toxicity") -> Dat
                         known.clear()
                         new = list(set(words))
                     known.update(zip(new, np.exp(model.score_words(new).astype(float)).tolist(), strict=True))
-                odds = fsum([known[w] for w in set(words)])  # the same in any order
+                odds = fsum(nlargest(STRONGEST, [known[w] for w in set(words)]))  # the same in any order
                 scores.append(odds / (1 + odds))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(scores, pa.float64())], names=batch.schema.names)
 

@@ -206,6 +206,18 @@ def test_toxicity_knows_misspellings(spark):
     assert scores[400] == scores[401] == 0 and scores[402] > max(scores[k] for k in range(400) if k % 4)
 
 
+def test_long_clean_texts_are_not_toxic(spark):
+    # invented insults in invented prose, and numbers that the model never saw
+    rng = random.Random(9)
+    words = ["".join(rng.choice("aeiou") + rng.choice("lmnrst") for _ in range(3)) for _ in range(300)]
+    texts = [rng.sample(words, 40) + (["blockhead"] if k % 4 == 0 else []) for k in range(300)]
+    model = toxicity.train(texts, np.arange(300) % 4 == 0)
+    numbers = " ".join(str(k * 7919) for k in range(1, 40_000))
+    docs = documents(spark, [numbers, numbers + " blockhead"])
+    clean, toxic = (r.toxicity for r in toxicity.add_toxicity(docs, model).orderBy("doc_id").collect())
+    assert clean < toxicity.THRESHOLD <= toxic
+
+
 def test_license_families_are_told_apart(spark, odd):
     docs = documents(spark, ["some words\nReleased under the MIT License.", "Licensed under CC BY-NC 4.0.",
                              "She got her driving license in May.", None, "", *["plain words about trees and rivers"] * 20])
