@@ -223,3 +223,16 @@ def test_license_families_are_told_apart(spark, odd):
                              "She got her driving license in May.", None, "", *["plain words about trees and rivers"] * 20])
     found = {(r.doc_id, r.family, r.position) for r in license_scan.find_licenses(docs).collect()}
     assert found == {(0, "MIT", 1), (1, "CC-BY-NC", 0)}
+
+
+def test_wrapped_license_headers_are_found(spark):
+    bsd = ("Copyright (c) 2020, The Authors\n\nRedistribution and use in source and binary forms, with or without\n"
+           "modification, are permitted provided that the following conditions are met:\n\n1. Redistributions of source code")
+    gpl = ("/*\n * This program is free software: you can redistribute it and/or modify\n"
+           " * it under the terms of the GNU General Public License as published by\n"
+           " * the Free Software Foundation, either version 3 of the License, or\n * (at your option) any later version.\n */")
+    lgpl = ("# A small library.\n# This library is free software; you can redistribute it and/or\n"
+            "# modify it under the terms of the GNU Lesser General Public\n# License as published by the Free Software Foundation.")
+    docs = documents(spark, [bsd, gpl, lgpl, *["plain words about trees\nand rivers"] * 20])
+    found = sorted((r.doc_id, r.family, r.position) for r in license_scan.find_licenses(docs).collect())
+    assert found == [(0, "BSD", 2), (1, "GPL", 1), (2, "LGPL", 1)]
