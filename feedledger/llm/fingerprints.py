@@ -3,8 +3,9 @@
 Every run of GRAM characters is hashed by a rolling hash, and from each window
 of WINDOW neighbouring hashes the smallest is chosen, the rightmost where
 several are equal.  The chosen hashes with their positions are the fingerprint.
-Any passage of GRAM + WINDOW - 1 = 100 characters that two texts share holds a
-whole window, so both fingerprints have its minimum.
+Any passage of GRAM + WINDOW - 1 = 19 characters that two texts share holds a
+whole window, so both fingerprints have its minimum.  Both are small, so that a
+text of one sentence still has several hashes in each half.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-GRAM = 24
-WINDOW = 77
+GRAM = 8
+WINDOW = 12
 #: Texts are read in stretches of this many characters, so memory stays flat.
 STRETCH = 1 << 20
 BASE = np.uint64(0x9E3779B97F4A7C15)

@@ -173,6 +173,13 @@ def test_winnowing_keeps_shared_passages():
     assert len(fingerprints.winnow("")[0]) == 0 and len(fingerprints.winnow("short")[0]) == 1
 
 
+def test_short_texts_resemble_their_edits():
+    rng = random.Random(11)
+    for size in range(40, 200, 4):
+        kept, old, new = ("".join(rng.choice("abcdefghijklmnop ") for _ in range(size // 2)) for _ in range(3))
+        assert fingerprints.likeness(fingerprints.winnow(kept + old)[0], fingerprints.winnow(kept + new)[0]) > 0
+
+
 def test_edited_texts_follow_the_order_of_ids(spark, odd):
     import hashlib
     texts = [r.text or "" for r in odd.orderBy("doc_id").collect()]
