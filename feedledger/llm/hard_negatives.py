@@ -136,15 +136,15 @@ def runs_of_width(batches: Iterator[pa.RecordBatch], most: Callable[[int], int])
 BLOCKS = "chunk int, block int, width int, low binary, high binary, kind string, ids binary, labels binary, vectors binary"
 
 
-def write_blocks(ordered: DataFrame) -> DataFrame:
+def write_blocks(ordered: DataFrame, block_bytes: int) -> DataFrame:
     """Sorted rows as a stored table of blocks; the rows of one task form a chunk.
 
-    A block has up to 4 MB of whole numbers, kept in the narrowest type that
+    A block has up to ``block_bytes`` of whole numbers, kept in the narrowest type that
     holds them.  Exact repeats of a row are left out.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
-        for block, (width, table) in enumerate(runs_of_width(batches, lambda width: BLOCK_BYTES // (8 * max(width, 1)) + 1)):
+        for block, (width, table) in enumerate(runs_of_width(batches, lambda width: block_bytes // (8 * max(width, 1)) + 1)):
             columns = table.combine_chunks()
             ids, labels = columns["vec_id"].to_numpy(), columns["label"].to_numpy()
             vectors = matrix(columns["vector"].combine_chunks(), width)
@@ -293,7 +293,7 @@ def best_in_windows(anchors: DataFrame, blocks: DataFrame, sample: dict, same: b
 
 
 def mine(vectors: DataFrame, is_anchor: Column, label: Column, positives: int = 5, negatives: int = 5,
-         least_percent: int = 80, scale: int = 256) -> DataFrame:
+         least_percent: int = 80, scale: int = 256, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Hard negatives of every positive of every anchor.
 
     Scores are inner products of whole numbers, floor(scale * x).  The
@@ -318,7 +318,7 @@ def mine(vectors: DataFrame, is_anchor: Column, label: Column, positives: int =
     cells = {w: fit_cells(held) for w, (_, _, held) in sample.items() if w}
 
     parts = max(vectors.sparkSession.sparkContext.defaultParallelism, count * (width or 0) * 8 // CHUNK_BYTES)
-    blocks = write_blocks(along_curve(rows, cells, parts))
+    blocks = write_blocks(along_curve(rows, cells, parts), block_bytes)
     asking = rows.where(is_anchor).groupBy("vec_id").agg(F.min(F.struct("label", "vector", "width")).alias("row"))
     asking = stored(along_curve(asking.select("vec_id", "row.*"), cells, max(1, parts // 8)), "anchors")
 

@@ -35,7 +35,6 @@ def expected(rows, positives=5, negatives=5):
 
 @pytest.mark.parametrize("spread", [0.05, 1.0])
 def test_result_equals_a_search_over_all_rows(spark, monkeypatch, spread):
-    monkeypatch.setattr(hard_negatives, "BLOCK_BYTES", 640)  # ten rows in a block
     monkeypatch.setattr(hard_negatives, "SAMPLE_ROWS", 40)
     monkeypatch.setattr(hard_negatives, "ZONE_BYTES", 2000)
     rng = random.Random(2)
@@ -49,7 +48,8 @@ def test_result_equals_a_search_over_all_rows(spark, monkeypatch, spread):
     rows += [(10, rows[1][1], 0, "x"), (521, rows[2][1][:3], 1, "x"), (530, rows[2][1][:3], 1, "x"), (531, [0.1] * 3, 0, "x")]
     rows += [(None, same, 1, "x"), (600, None, 1, "x"), (610, same, None, "x"), (620, [math.nan] * 8, 1, "x"),
              (630, [None] + [0.1] * 7, 1, "x"), (640, [math.inf] + [0.1] * 7, 1, "x"), (650, [], 1, "x")]
-    got = hard_negatives.mine(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 10 == 0, F.col("label"))
+    got = hard_negatives.mine(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 10 == 0, F.col("label"),
+                              block_bytes=640)  # ten rows in a block
     want = expected(rows)
     assert want and sorted(map(tuple, got.collect())) == want
 
