@@ -16,10 +16,12 @@ change a count.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -129,18 +131,20 @@ def count_segment(segment: bytes, lang: str, since: np.ndarray, step: int, shard
 COUNTS = "lang string, words int, start int, phrase string, seen long"
 
 
-def count_shard(texts: DataFrame, since: np.ndarray, step: int, shards: int, longest: int) -> DataFrame:
-    """Counts of the phrases under way in one shard, still to be added up."""
-    shared = texts.sparkSession.sparkContext.broadcast(since)
+def count_shard(texts: DataFrame, shared: Broadcast, step: int, shards: int, longest: int) -> DataFrame:
+    """Counts of the phrases under way in one shard, still to be added up.
 
+    ``shared`` is the compressed table of slots.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        since = np.frombuffer(zlib.decompress(shared.value), np.uint8)
         for batch in batches:
             by_lang: dict[str, list[bytes]] = {}
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.binary()), strict=True):
                 by_lang.setdefault(lang, []).append(text.as_py().translate(PLAIN))
             for lang, held in by_lang.items():
                 for segment in segments(held):
-                    for n, start, found, counts in count_segment(segment, lang, shared.value, step, shards, longest):
+                    for n, start, found, counts in count_segment(segment, lang, since, step, shards, longest):
                         yield pa.RecordBatch.from_arrays(
                             [pa.repeat(lang, len(found)), pa.repeat(pa.scalar(n, pa.int32()), len(found)),
                              pa.repeat(pa.scalar(start, pa.int32()), len(found)),
@@ -186,13 +190,15 @@ def count_phrases(docs: DataFrame, longest: int = 5, least: int = 100, shards: i
     finished, under_way = [], None
     step = 0
     while step < shards or ((since <= step) & (since.astype(int) + shards > step)).any():
-        new = count_shard(dealt.where(F.col("shard") == step % shards), since, step, shards, longest)
+        shared = spark.sparkContext.broadcast(zlib.compress(since.tobytes(), 1))
+        new = count_shard(dealt.where(F.col("shard") == step % shards), shared, step, shards, longest)
         rows = new.withColumn("fresh", F.col("seen"))
         if under_way is not None:
             rows = rows.unionByName(under_way.withColumn("fresh", F.lit(0).cast("long")))
         path = f"{root}/counts/{step}"
         rows.groupBy("lang", "words", "start", "phrase").agg(F.sum("seen").alias("seen"), F.sum("fresh").alias("fresh")
                                                              ).write.parquet(path)
+        shared.destroy()
         counted = spark.read.schema(f"{COUNTS}, fresh long").parquet(path)
         frequent = F.col("seen") >= least
         step += 1
