@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from feedledger.session import run_dir
 
-SHARDS = 4
+SHARDS = 2
 #: The table has 2 ** SLOT_BITS slots of one byte, and every task holds it.
 SLOT_BITS = 24
 NEVER = 255
