@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from feedledger.functions.times import month_label, utc_date
 from feedledger.operators import marts as m
+from feedledger.operators import occupancy
 from feedledger.plans.ledger import Ledger
 from feedledger.specs import CURRENT_FEEDS, MONEY
 
@@ -58,6 +59,11 @@ def labelled_period_summary(spark: SparkSession, folder: str, label: str = DEFAU
     return m.labelled_period_summary(Ledger(spark, folder).reported(), label)
 
 
+def daily_peak_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    """The most vehicles parked at once per site and day, against the site's capacity."""
+    return occupancy.daily_peak_occupancy(Ledger(spark, folder).transactions())
+
+
 def settlement_by_acquirer(spark: SparkSession, folder: str) -> DataFrame:
     return m.settlement_by_acquirer(revenue_by_acquirer(spark, folder))
 

@@ -49,6 +49,7 @@ MARTS = {
     "net_from_gross": conforming.net_from_gross,
     "labelled_period_summary": reporting.labelled_period_summary,
     "reconcile_marts_to_fact": checks.reconcile_marts_to_fact,
+    "daily_peak_occupancy": reporting.daily_peak_occupancy,
 }
 
 
