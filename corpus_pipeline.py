@@ -35,7 +35,9 @@ def redact(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def rebalance(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Sample documents so that small sources, languages and topics gain weight."""
-    return mixing.mix(docs).where("kept").select(docs.columns)
+    # whole rows travel in one column, so none of theirs is taken for one of the mixture's
+    rows = docs.select("doc_id", "text", "source", "lang", F.struct(*docs.columns).alias("__row"))
+    return mixing.mix(rows).where("kept").select("__row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

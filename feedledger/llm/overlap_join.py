@@ -41,10 +41,13 @@ LOW_BITS = 40
 PART_RUNS = 4_000_000
 #: Weight of merging against probing in the choice of the long lists.
 MERGE_WEIGHT = 0.0085
+#: So many copies, 16 bytes each, are sent to every task; more are joined by a shuffle.
+BROADCAST_COPIES = 2_000_000
 
-SENT = "bucket int, batch string, ids binary, named binary, digests binary, sizes binary, owners binary, low binary, high binary"
+ABOUT = ["ids", "named", "text_hashes", "digests", "sizes"]
+SENT = f"bucket int, batch string, {', '.join(f'{name} binary' for name in ABOUT)}, owners binary, low binary, high binary"
 ANSWERED = f"{SENT}, rarity binary"
-DOCUMENT = "doc_id long, n_shingles long, digest binary, runs binary"
+DOCUMENT = "doc_id long, text_hash long, n_shingles long, digest binary, runs binary"
 
 
 def packed(values: np.ndarray, kind: str) -> bytes:
@@ -84,6 +87,7 @@ def send_runs(docs: DataFrame, n: int, buckets: int) -> DataFrame:
                 digests = [hashlib.blake2b(s, digest_size=16).digest() for s in sets]
                 sizes = np.array([len(s) for s in sets])
                 named, known = packed(ids.is_valid().to_numpy(zero_copy_only=False), "?"), packed(ids.fill_null(0).to_numpy(), "<i8")
+                text_hashes = packed(batch.column(2).slice(start, stop - start).to_numpy(), "<i8")
                 # equal stretches of the input are different batches
                 name = f"{partition}-{number}"
                 runs = np.concatenate(sets)
@@ -98,15 +102,16 @@ def send_runs(docs: DataFrame, n: int, buckets: int) -> DataFrame:
                     own = slice(edges[b], edges[b + 1])
                     if edges[b] == edges[b + 1] and b != home:
                         continue
-                    about = (known, named, b"".join(digests), packed(sizes, "<u4")) if b == home else (None,) * 4
+                    about = (known, named, text_hashes, b"".join(digests), packed(sizes, "<u4")) if b == home else (None,) * len(ABOUT)
                     rows.append((b, name, *about, pack_owners(owner[own]),
                                  packed(runs[own] & np.uint64(0xFFFFFFFF), "<u4"), packed((runs[own] >> np.uint64(32)) & np.uint64(0xFF), "u1")))
                 columns = zip(*rows, strict=True)
-                kinds = [pa.int32(), pa.string(), *[pa.binary()] * 7]
+                kinds = [pa.int32(), pa.string(), *[pa.binary()] * (len(ABOUT) + 3)]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
                                                  names=[c.split()[0] for c in SENT.split(", ")])
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
+                       F.xxhash64("text").alias("text_hash"))
     return rows.mapInArrow(send, SENT)
 
 
@@ -133,7 +138,7 @@ def keep_shared(table: pa.Table) -> pa.Table:
 def gather_documents(percent: int):
     """A function that puts the documents of one batch together again."""
     def gather(table: pa.Table) -> pa.Table:
-        about = next(r for r in table.select(["ids", "named", "digests", "sizes"]).to_pylist() if r["ids"] is not None)
+        about = next(r for r in table.select(ABOUT).to_pylist() if r["ids"] is not None)
         ids, sizes = np.frombuffer(about["ids"], "<i8"), np.frombuffer(about["sizes"], "<u4").astype(np.int64)
         parts = [c.to_pylist() for c in table.select(["owners", "low", "high", "bucket"]).columns]
         owner = np.concatenate([unpack_owners(steps, len(high)) for steps, _, high, _ in zip(*parts, strict=True)])
@@ -148,7 +153,8 @@ def gather_documents(percent: int):
         runs = runs[order]
         held = [packed(runs[edges[k]:edges[k + 1]], "<u8") if hopeful[k] else None for k in range(len(ids))]
         named = np.frombuffer(about["named"], "?")
-        return pa.table({"doc_id": pa.array(ids, pa.int64(), mask=~named), "n_shingles": sizes,
+        return pa.table({"doc_id": pa.array(ids, pa.int64(), mask=~named),
+                         "text_hash": np.frombuffer(about["text_hashes"], "<i8"), "n_shingles": sizes,
                          "digest": pa.array([about["digests"][16 * k:16 * k + 16] for k in range(len(ids))], pa.binary()),
                          "runs": pa.array(held, pa.binary())})
     return gather
@@ -260,14 +266,11 @@ def place_in_parts(documents: DataFrame, sets: DataFrame, roots: DataFrame) -> D
             .sortWithinPartitions("root", "part", "digest"))
 
 
-def link_documents(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
-    """Components of documents whose sets of word runs are alike.
+def find_components(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """Each document's component, named by one of its sets of word runs.
 
-    Returns doc_id, n_shingles (the size of the set) and component_id, the
-    smallest doc_id that links lead to, the document's own included, one row
-    per input row.  Documents without words, or with a NULL text, have an empty
-    set and are linked with nothing.  A NULL doc_id stays NULL and takes the
-    component's id from the others, if there are any.
+    Returns doc_id, text_hash, n_shingles and ``root``, one row per input row.
+    A document without words belongs to none, and its root is NULL.
     """
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shared = send_runs(docs, n, buckets).groupBy("bucket").applyInArrow(keep_shared, ANSWERED)
@@ -281,8 +284,20 @@ def link_documents(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
     links = find_links(place_in_parts(documents, sets, roots), percent)
     found = connected(links)
 
-    ids = documents.select("doc_id", "n_shingles", "digest").join(found.withColumnRenamed("node", "digest"), "digest", "left")
-    ids = ids.withColumn("root", F.when(F.col("n_shingles") > 0, F.coalesce("root", "digest")))
+    ids = documents.drop("runs").join(found.withColumnRenamed("node", "digest"), "digest", "left")
+    return ids.select("doc_id", "text_hash", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("root", "digest")).alias("root"))
+
+
+def link_documents(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
+    """Components of documents whose sets of word runs are alike.
+
+    Returns doc_id, n_shingles (the size of the set) and component_id, the
+    smallest doc_id that links lead to, the document's own included, one row
+    per input row.  Documents without words, or with a NULL text, have an empty
+    set and are linked with nothing.  A NULL doc_id stays NULL and takes the
+    component's id from the others, if there are any.
+    """
+    ids = find_components(docs, n, percent)
     least = ids.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return ids.join(least, "root", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
@@ -295,14 +310,25 @@ def overlap_report(spark: SparkSession, folder: str) -> DataFrame:
 def keep_one_of_each(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Leave one document of each component, the one with the smallest doc_id.
 
-    All columns stay.  Repeated rows are one document; a document without an
-    id can't be named as a copy and stays.
+    All columns stay.  A document is known by its id and its text, so an id
+    that different texts share takes none of them along.  Repeated rows are one
+    document; a document without an id can't be named as a copy and stays.
     """
-    linked = stored(link_documents(docs, n, percent), "components")
-    copies = linked.where("doc_id != component_id").select("doc_id").distinct()
-    repeated = linked.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    kept = docs.join(copies, "doc_id", "left_anti")
-    if repeated.isEmpty():
-        return kept.select(docs.columns)
-    once = kept.join(repeated, "doc_id", "left_anti")
-    return once.unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(docs.columns)
+    known = stored(find_components(docs, n, percent).where("doc_id is not null"), "components")
+    document = F.struct("doc_id", "text_hash")
+    first = known.where("root is not null").groupBy("root").agg(F.min(document).alias("first"), F.count(F.lit(1)).alias("size"))
+    copies = stored(known.join(first.where("size > 1"), "root").where(document != F.col("first"))
+                    .select("doc_id", F.col("text_hash").alias("__text_hash")).distinct(), "copies")
+    repeated = known.groupBy("doc_id", F.col("text_hash").alias("__text_hash")).count().where("count > 1").drop("count")
+
+    key = ["doc_id", "__text_hash"]
+    # the texts stay where they lie as long as the copies are few enough to go to them
+    sent = F.broadcast(copies) if copies.count() <= BROADCAST_COPIES else copies
+    kept = docs.withColumn("__text_hash", F.xxhash64("text")).join(sent, key, "left_anti")
+    repeated = stored(repeated.join(copies, key, "left_anti"), "repeated")
+    n_repeated = repeated.count()
+    if n_repeated:
+        sent = F.broadcast(repeated) if n_repeated <= BROADCAST_COPIES else repeated
+        once = kept.join(sent, key, "left_semi").dropDuplicates(["doc_id", "text"])
+        kept = kept.join(sent, key, "left_anti").unionByName(once)
+    return kept.select(docs.columns)
