@@ -59,7 +59,8 @@ def passes_luhn(digits: str) -> bool:
 
 
 def is_address(match: str) -> bool:
-    return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match.split("."))
+    parts = [part.lstrip("0") or "0" for part in match.split(".")]
+    return all(len(part) <= 3 and int(part) <= 255 for part in parts)
 
 
 def is_card(match: str) -> bool:
