@@ -33,7 +33,8 @@ def gather_segments(conversations: DataFrame) -> DataFrame:
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(-1))
     said = F.struct(turn.alias("turn"), F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     conv = F.col("conv_id").cast("long")
-    rows = conversations.select(conv.isNull().alias("unnamed"), F.coalesce(conv, F.lit(0)).alias("conv"),
+    # a turn without an id is known by what it says, so such turns don't meet in one row
+    rows = conversations.select(conv.isNull().alias("unnamed"), F.coalesce(conv, F.xxhash64("turn", "role", "text")).alias("conv"),
                                 F.shiftright(F.greatest(turn, F.lit(0)), SEGMENT_BITS).alias("part"), said.alias("said"))
     return rows.groupBy(*SEGMENT).agg(F.sort_array(F.collect_set("said")).alias("turns"))
 
@@ -68,9 +69,19 @@ def maximal_conversations(segments: DataFrame) -> DataFrame:
     return kept.join(earlier, SUMS, "left_anti").select("first.*", F.col("turns_so_far").alias("n_turns"), "copies")
 
 
+def without_marks(said: Column) -> Column:
+    """The text with spaces inside each mark of a turn, so that it can't end a turn or open one."""
+    return F.regexp_replace(said, r"<\|(im_start|im_end)\|>", "<| $1 |>")
+
+
 def chat_markup(role: Column, text: Column) -> Column:
-    """One turn between start and end marks, the role on the first line."""
-    return F.concat(F.lit("<|im_start|>"), role, F.lit("\n"), text, F.lit("<|im_end|>\n"))
+    """One turn between start and end marks, the role on the first line.
+
+    Marks within the role or the text are broken up, and line ends in the role
+    become spaces, so a message can't pass for a turn of somebody else.
+    """
+    name = F.regexp_replace(without_marks(role), r"[\r\n]+", " ")
+    return F.concat(F.lit("<|im_start|>"), name, F.lit("\n"), without_marks(text), F.lit("<|im_end|>\n"))
 
 
 def format_conversations(conversations: DataFrame, markup=chat_markup) -> DataFrame:
@@ -79,8 +90,8 @@ def format_conversations(conversations: DataFrame, markup=chat_markup) -> DataFr
     Returns conv_id, part, n_turns, copies and text.  A conversation of up to
     512 turn numbers is one row with part 0; a longer one is several, whose
     texts in the order of part make up the whole.  NULL roles and texts count
-    as empty, a turn without a number comes first, a NULL conv_id is a
-    conversation of its own, and repeated rows count once.
+    as empty, a turn without a number comes first, a turn without a conv_id is
+    a conversation of its own, and repeated rows count once.
     """
     segments = gather_segments(conversations)
     kept = maximal_conversations(segments).withColumn("part", F.explode("parts"))
