@@ -9,17 +9,20 @@ hot site or code is aggregated map-side before it moves.
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedledger.functions.money import to_money
+from feedledger.operators import price_history
 from feedledger.operators import pricing as p
 from feedledger.operators import quality as q
 from feedledger.operators.dimensions import rate_lookup
+from feedledger.operators.faults import delivery_faults
 from feedledger.operators.marts import financial_summary, revenue_by_site
 from feedledger.plans.ledger import Ledger
-from feedledger.specs import EASYENTRY, MONEY, PARKTECH, VENDPARK
+from feedledger.specs import CURRENT_FEEDS, EASYENTRY, MONEY, PARKTECH, VENDPARK
 
 BARRIERLESS = "barrierless"
 
@@ -162,6 +165,18 @@ def tariff_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def tariff_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Which price each site charged per tariff band, and from when to when."""
+    ledger = Ledger(spark, folder)
+    return price_history.tariff_history(ledger.transactions(), ledger.tariffs)
+
+
+def delivery_fault_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Known faults of every delivered file, to take up with the provider that sent it."""
+    ledger = Ledger(spark, folder)
+    return reduce(DataFrame.union, (delivery_faults(ledger.table(spec.table), ledger.sites, spec) for spec in CURRENT_FEEDS))
+
+
 def reprice_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Re-price every measured stay and compare with what was paid.
 

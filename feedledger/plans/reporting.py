@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from feedledger.functions.times import month_label, utc_date
 from feedledger.operators import marts as m
-from feedledger.operators import occupancy
+from feedledger.operators import anomalies, occupancy, summaries, visits
 from feedledger.plans.ledger import Ledger
+from feedledger.session import run_dir
 from feedledger.specs import CURRENT_FEEDS, MONEY
 
 # Period label the published site summary carries (one reporting month).
@@ -260,6 +261,35 @@ def legacy_category_counts(spark: SparkSession, folder: str) -> DataFrame:
                             ("provider", "acquirer", "vehicle_type"))
 
 
+def _stored_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily summaries, written to the shared folder and read back from there."""
+    path = run_dir(spark, "daily-summaries")
+    daily = summaries.daily_summaries(Ledger(spark, folder).transactions())
+    daily.write.parquet(path)
+    return spark.read.schema(daily.schema).parquet(path)
+
+
+def plates_any_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Different vehicles per site in the 1, 7 and 28 days up to each date."""
+    return summaries.rolling_vehicles(_stored_summaries(spark, folder))
+
+
+def stay_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Typical and longest stays per site, by month and overall."""
+    return summaries.stay_percentiles(_stored_summaries(spark, folder))
+
+
+def revenue_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which a site took far more or less than usual on that weekday."""
+    return anomalies.revenue_anomalies(Ledger(spark, folder).transactions())
+
+
+def repeat_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits of vehicles that left and soon returned, against the price of one stay."""
+    ledger = Ledger(spark, folder)
+    return visits.repeat_visits(ledger.transactions(), ledger.tariffs)
+
+
 def approx_unique_plates_by_site(spark: SparkSession, folder: str, relative_error: float = 0.01) -> DataFrame:
     """Approximate distinct plates per site and payment month (HyperLogLog++).
 

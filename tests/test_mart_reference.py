@@ -24,6 +24,9 @@ MARTS = {
     "monthly_summary": reporting.monthly_summary,
     "quality_report": checks.quality_report,
     "rate_stays": checks.rate_stays,
+    "tariff_history": checks.tariff_history,
+    "revenue_anomalies": reporting.revenue_anomalies,
+    "repeat_visits": reporting.repeat_visits,
     "price_gross": checks.price_gross,
     "price_net": checks.price_net,
     "revenue_by_acquirer": reporting.revenue_by_acquirer,

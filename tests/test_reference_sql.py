@@ -34,6 +34,7 @@ JOBS = {
     "null_unknown_charges": conforming.null_unknown_charges,
     "repair_durations": conforming.repair_durations,
     "before_after_cleansing": checks.before_after_cleansing,
+    "delivery_fault_report": checks.delivery_fault_report,
 }
 
 
