@@ -290,6 +290,11 @@ def repeat_visits(spark: SparkSession, folder: str) -> DataFrame:
     return visits.repeat_visits(ledger.transactions(), ledger.tariffs)
 
 
+def conflicting_stays(spark: SparkSession, folder: str) -> DataFrame:
+    """Plates recorded in two car parks at once: misread, cloned or billed twice."""
+    return visits.conflicting_stays(Ledger(spark, folder).transactions())
+
+
 def approx_unique_plates_by_site(spark: SparkSession, folder: str, relative_error: float = 0.01) -> DataFrame:
     """Approximate distinct plates per site and payment month (HyperLogLog++).
 

@@ -28,7 +28,7 @@ FACT_REFERENCES = ("revenue_by_site", "financial_summary", "payment_method_break
                    "top_sites_by_gross", "compare_periods", "discount_report_view", "vat_rate_check",
                    "paid_duration_lookup", "net_from_gross", "labelled_period_summary",
                    "reconcile_marts_to_fact", "daily_peak_occupancy", "tariff_history", "revenue_anomalies",
-                   "repeat_visits")
+                   "repeat_visits", "conflicting_stays")
 PROVIDER_REFERENCES = ("conform_parktech", "conform_vendpark", "conform_easyentry")
 # References that read the legacy fact as a table named `legacy_transactions`.
 LEGACY_FACT_REFERENCES = ("legacy_monthly_summary", "legacy_price", "legacy_revenue_by_site",

@@ -27,6 +27,7 @@ MARTS = {
     "tariff_history": checks.tariff_history,
     "revenue_anomalies": reporting.revenue_anomalies,
     "repeat_visits": reporting.repeat_visits,
+    "conflicting_stays": reporting.conflicting_stays,
     "price_gross": checks.price_gross,
     "price_net": checks.price_net,
     "revenue_by_acquirer": reporting.revenue_by_acquirer,
