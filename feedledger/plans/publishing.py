@@ -22,11 +22,11 @@ from feedledger.operators.merge import merge_transactions
 from feedledger.plans.ledger import Ledger
 from feedledger.session import pin_utc, run_dir
 from feedledger.sources.csv_feeds import exact_headers, file_line_counts, read_raw_feed, write_feed_files
+from feedledger.sources.months import NO_MONTH, MonthTable, months_of
 from feedledger.sources.tables import REFERENCE_TABLES, Tables
-from feedledger.sources.versioned import NO_VALUE, VersionedTable
 from feedledger.sources.warehouse import Warehouse
 from feedledger.specs import (
-    CURRENT_FEEDS, LEGACY_FEEDS, SITE_MAP_COLUMNS, TRANSACTION_SCHEMA, FeedSpec,
+    CURRENT_FEEDS, LEGACY_FEEDS, SITE_MAP_COLUMNS, TRANSACTION_SCHEMA, FeedSpec, schema_ddl,
 )
 
 RAW, CONFORMED, REPORTING, AUDIT = "raw", "conformed", "reporting", "audit"
@@ -261,29 +261,26 @@ def run_ledger_refresh(spark: SparkSession, sources: Mapping[FeedSpec, str], sit
 
 def publish_monthly_periods(spark: SparkSession, folder: str, warehouse: Warehouse | None = None,
                             months: list[str] | None = None) -> DataFrame:
-    """Publish the monthly summary one payment month at a time.
+    """Publish the monthly summary in one partition per payment month.
 
-    Only the requested months (all, by default) are conformed into the fact by
-    month and summarised, and only their parts of the two tables are replaced.
-    A requested month that no longer has rows leaves both tables.
+    Only the requested months (all, by default) are summarised, in one job, and
+    only their partitions are replaced.  A requested month that no longer has
+    rows leaves the table; None stands for payments without a month.
     """
     warehouse = warehouse or Warehouse(spark, run_dir(spark, "ledger"))
-    by_month = VersionedTable(spark, warehouse.path(CONFORMED, "transactions_by_month"), PAYMENT_MONTH)
-    summaries = VersionedTable(spark, warehouse.path(REPORTING, "monthly_summary_by_month"), "month_label")
-    fact = Ledger(spark, folder).transactions()
-    if months is None:
-        by_month.replace(fact, by_month.folders())
-        parts = {*by_month.folders(), *summaries.folders()}
-    else:
-        parts = {NO_VALUE if month is None else month for month in months}
-        by_month.replace(fact.where(F.coalesce(F.expr(PAYMENT_MONTH), F.lit(NO_VALUE)).isin(*parts)), parts)
-    for part in sorted(parts):
-        rows = by_month.read([part])
-        empty = fact.limit(0) if rows is None else rows
-        summaries.replace(m.monthly_summary(m.add_reporting_columns(empty)), [part])
-    published = summaries.read()
-    published = m.monthly_summary(m.add_reporting_columns(fact.limit(0))) if published is None else published
-    return published.select("month_label", *[c for c in published.columns if c != "month_label"])
+    fact = Ledger(spark, folder).reported()
+    wanted = None if months is None else {NO_MONTH if month is None else month for month in months}
+    if wanted is not None:
+        fact = fact.where(F.coalesce(F.expr(PAYMENT_MONTH), F.lit(NO_MONTH)).isin(*wanted))
+    summary = m.monthly_summary(fact)
+    table = MonthTable(spark, warehouse.path(REPORTING, "monthly_summary_by_month"), summary.dtypes, "month_label")
+    if wanted is None:
+        path = run_dir(spark, "months")
+        summary.write.parquet(path)
+        summary = spark.read.schema(summary.schema).parquet(path)
+        wanted = months_of(table.with_month(summary)) | months_of(table.stored())
+    table.replace(summary, wanted, run_dir(spark, "months"))
+    return table.read()
 
 
 # Late deliveries ---------------------------------------------------------------
@@ -316,32 +313,25 @@ def delivered_between(df: DataFrame, start: str | None, end: str | None) -> Data
 def upsert_deliveries(spark: SparkSession, folder: str, warehouse: Warehouse, runs: list[tuple]) -> DataFrame:
     """Merge each run's delivered rows into the stored fact, run after run.
 
-    The fact lies in parts by payment month.  A run reads the keys of all
-    parts, but merges and rewrites only the months that its rows, or the rows
+    The fact is partitioned by payment month.  A run reads the keys of all
+    months, but merges and rewrites only those that its rows, or the rows
     they compete with, belong to.  A run that is repeated changes nothing.
     """
     tables = Tables(spark, folder)
     reference = Ledger(spark, folder)
-    fact = VersionedTable(spark, warehouse.path(CONFORMED, "transactions_merged"), PAYMENT_MONTH)
+    fact = MonthTable(spark, warehouse.path(CONFORMED, "transactions_merged"), TRANSACTION_SCHEMA, PAYMENT_MONTH)
     keys = ["provider", "transaction_id"]
-    columns = [name for name, _ in TRANSACTION_SCHEMA]
     for start, end in runs:
         delivered = {s.table: delivered_between(tables[s.table], start, end) for s in CURRENT_FEEDS}
         conformed = Ledger(spark, folder, tables=delivered, dimensions=reference).transactions()
         # Write the run's conformed delivery once; the merge reads it several times.
         path = run_dir(spark, "delivery")
         conformed.write.parquet(path)
-        batch = spark.read.parquet(path)
-        parts = fact.parts_in(batch)
-        current = fact.read()
-        if current is not None:
-            rivals = current.join(bounded_broadcast(batch.select(*keys).distinct(), source=batch), keys, "left_semi")
-            parts |= fact.parts_in(rivals)
-            current = fact.read(parts)
-        merged = merge_transactions(current, batch)
-        fact.replace(merged.select(*columns), parts)
-    stored = fact.read()
-    return reference.transactions().limit(0) if stored is None else stored.select(*columns)
+        batch = spark.read.schema(schema_ddl(TRANSACTION_SCHEMA)).parquet(path)
+        touched = bounded_broadcast(batch.select(*keys).distinct(), source=batch)
+        months = months_of(fact.with_month(batch)) | months_of(fact.stored().join(touched, keys, "left_semi"))
+        fact.replace(merge_transactions(fact.read(months), batch), months, run_dir(spark, "merge"))
+    return fact.read()
 
 
 def upsert_late_deliveries(spark: SparkSession, folder: str, warehouse: Warehouse | None = None,

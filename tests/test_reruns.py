@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from feedledger.operators.dedupe import dedupe_earliest
 from feedledger.plans import publishing as pub
 from feedledger.session import run_dir
+from feedledger.sources.months import MONTH, MonthTable
 from feedledger.sources.tables import Tables
-from feedledger.sources.versioned import VersionedTable
 from feedledger.sources.warehouse import Warehouse
 from feedledger.specs import PARKTECH_FEED
 from feedledger.streaming.ledger_streams import land_arrivals
@@ -31,15 +31,29 @@ def test_separate_merges_equal_a_single_one(spark, small_folder):
     assert same(merged, once)
 
 
-def test_versioned_table_keeps_other_parts_and_drops_emptied_ones(spark, scratch):
-    table = VersionedTable(spark, scratch, "month")
-    assert table.read() is None
-    rows = spark.createDataFrame([("01", 1), ("02", 2), (None, 3)], "month string, x int")
-    table.replace(rows, table.parts_in(rows))
-    before = table.folders()
-    table.replace(rows.where("month = '02'").withColumn("x", F.lit(9)), ["02", "01"])
-    assert sorted((r.month or "", r.x) for r in table.read().collect()) == [("", 3), ("02", 9)]
-    assert table.folders()["none"] == before["none"]
+def files_by_month(spark, path):
+    found = spark.read.schema(f"{MONTH} string").parquet(path).select(MONTH, F.input_file_name()).distinct().collect()
+    return {month: {f for m, f in found if m == month} for month, _ in found}
+
+
+def test_month_table_keeps_other_months_and_drops_emptied_ones(spark, scratch):
+    rows = spark.createDataFrame([("2026-01", 1), ("2026-02", 2), (None, 3)], "month string, x int")
+    table = MonthTable(spark, f"{scratch}/table", rows.dtypes, "month")
+    assert table.read().isEmpty()
+    table.replace(rows, ["2026-01", "2026-02", "none"], f"{scratch}/first")
+    before = files_by_month(spark, table.path)
+    table.replace(table.read(["2026-02"]).withColumn("x", F.lit(9)), ["2026-02", "2026-01"], f"{scratch}/second")
+    assert sorted((r.month or "", r.x) for r in table.read().collect()) == [("", 3), ("2026-02", 9)]
+    assert files_by_month(spark, table.path)["none"] == before["none"]
+
+
+def test_stopped_replacement_is_finished_from_its_staged_rows(spark, scratch):
+    rows = spark.createDataFrame([("2026-01", 1), ("2026-02", 2)], "month string, x int")
+    table = MonthTable(spark, f"{scratch}/table", rows.dtypes, "month")
+    table.replace(rows, ["2026-01", "2026-02"], f"{scratch}/once")
+    # a repeated step finds the table half replaced and must not read it
+    table.replace(rows.limit(0), ["2026-01", "2026-02"], f"{scratch}/once")
+    assert sorted(map(tuple, table.read().collect())) == [("2026-01", 1), ("2026-02", 2)]
 
 
 def test_load_audit_records_each_file_once(spark, small_folder):
@@ -51,11 +65,11 @@ def test_load_audit_records_each_file_once(spark, small_folder):
 def test_republished_month_leaves_the_others(spark, small_folder):
     warehouse = Warehouse(spark, run_dir(spark, "months"))
     every = pub.publish_monthly_periods(spark, small_folder, warehouse).collect()
-    facts = VersionedTable(spark, warehouse.path(pub.CONFORMED, "transactions_by_month"), pub.PAYMENT_MONTH)
-    before = facts.folders()
+    path = warehouse.path(pub.REPORTING, "monthly_summary_by_month")
+    before = files_by_month(spark, path)
     again = pub.publish_monthly_periods(spark, small_folder, warehouse, months=["2026-02", "1999-01"]).collect()
     assert sorted(map(str, again)) == sorted(map(str, every))
-    after = facts.folders()
+    after = files_by_month(spark, path)
     assert {m for m in before if before[m] != after[m]} == {"2026-02"}
 
 
