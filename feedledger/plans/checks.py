@@ -18,6 +18,7 @@ from feedledger.functions.money import to_money
 from feedledger.operators import price_history
 from feedledger.operators import pricing as p
 from feedledger.operators import quality as q
+from feedledger.operators import route_history
 from feedledger.operators.dimensions import rate_lookup
 from feedledger.operators.faults import delivery_faults
 from feedledger.operators.marts import financial_summary, revenue_by_site
@@ -139,6 +140,15 @@ def routing_audit(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def routing_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Which processor and acquirer each provider used, and from when to when."""
+    ledger = Ledger(spark, folder)
+    routed = route_history.routed_days(ledger.transactions(), F.col("transaction_time")).unionByName(
+        route_history.routed_days(ledger.legacy_transactions(), F.col("entry_timestamp")))
+    return route_history.routing_history(
+        routed.groupBy("provider", "card_class", "day", "psp", "acquirer").agg(F.sum("seen").alias("seen")), ledger.routes)
+
+
 def estimate_prepay_duration(spark: SparkSession, folder: str) -> DataFrame:
     ledger = Ledger(spark, folder)
     pairs = ledger.transactions().where(F.col("site_type") == BARRIERLESS).groupBy(

@@ -17,6 +17,7 @@ from feedledger.operators.cleanse import apply_steps, gross_from_net_steps
 from feedledger.operators.conform import cleanse_easyentry, price_band_lookup
 from feedledger.operators.dedupe import dedupe_earliest
 from feedledger.operators.dimensions import site_lookup
+from feedledger.operators.site_names import nearest_sites, plain_name
 from feedledger.plans.ledger import Ledger
 from feedledger.specs import (
     CURRENT_FEEDS, EASYENTRY, EASYENTRY_FEED, MONEY, PARKTECH, PARKTECH_FEED, SITE_MAP_COLUMNS,
@@ -90,6 +91,26 @@ def resolve_sites(spark: SparkSession, folder: str) -> DataFrame:
     return _union(frames)
 
 
+def suggest_site_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """For rows whose site key is unknown, the site with the most similar name.
+
+    Feed rows are counted per key and name first; the names without a
+    known key are few, and only they are compared with the site names.
+    """
+    ledger = Ledger(spark, folder)
+    frames = []
+    for spec in CURRENT_FEEDS:
+        name = "car_park_name" if spec.provider == VENDPARK else "site_name"
+        counted = ledger.table(spec.table).groupBy(
+            F.col(spec.site_key).alias("site_key"), F.col(name).alias("feed_site_name")).agg(F.count(F.lit(1)).alias("feed_rows"))
+        lookup = site_lookup(ledger.sites, spec.site_map_key)
+        frames.append(counted.join(lookup, counted["site_key"] == lookup["_site_key"], "left_anti").select(
+            F.lit(spec.provider).alias("provider"), "site_key", "feed_site_name", "feed_rows"))
+    unknown = _union(frames).withColumn("plain_name", plain_name(F.col("feed_site_name")))
+    return unknown.join(nearest_sites(unknown, ledger.table("site_map")), "plain_name", "left").select(
+        "provider", "site_key", "feed_site_name", "feed_rows", "suggested_site_id", "distance")
+
+
 def paid_duration_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Minutes bought per prepaid (site, price) pair of conformed EasyEntry rows."""
     ledger = Ledger(spark, folder)

@@ -37,6 +37,8 @@ LEGACY_FACT_REFERENCES = ("legacy_monthly_summary", "legacy_price", "legacy_reve
                           "legacy_settlement_by_acquirer", "legacy_overall_payment_mix", "legacy_top_sites",
                           "legacy_category_counts", "legacy_date_coverage")
 LEGACY_PROVIDER_REFERENCES = ("legacy_conform_parktech", "legacy_conform_vendpark", "legacy_conform_easyentry")
+# References that read both facts.
+BOTH_FACTS_REFERENCES = ("routing_history",)
 
 
 def reference_fact_sql(legacy: bool = False) -> str:
@@ -48,9 +50,12 @@ def reference_fact_sql(legacy: bool = False) -> str:
 
 def reference_over_delivered(name: str) -> str:
     """A fact-level reference made to read the delivered tables directly."""
-    legacy = name in LEGACY_FACT_REFERENCES
-    fact = "legacy_transactions" if legacy else "transactions"
-    return f"WITH {fact} AS ({reference_fact_sql(legacy)}) SELECT * FROM ({reference_sql(name)}\n)"
+    facts = []
+    if name not in LEGACY_FACT_REFERENCES:
+        facts.append(f"transactions AS ({reference_fact_sql()})")
+    if name in LEGACY_FACT_REFERENCES + BOTH_FACTS_REFERENCES:
+        facts.append(f"legacy_transactions AS ({reference_fact_sql(legacy=True)})")
+    return f"WITH {', '.join(facts)} SELECT * FROM ({reference_sql(name)}\n)"
 
 # Fact-level references for incrementally maintained results.
 STREAM_FACT_REFERENCES = ("stream_daily_site_revenue",)

@@ -12,7 +12,7 @@ import os
 import pytest
 
 from feedledger.plans import checks, conforming, reporting
-from feedledger.plans.sql import FACT_REFERENCES, LEGACY_FACT_REFERENCES, reference_over_delivered, reference_sql
+from feedledger.plans.sql import BOTH_FACTS_REFERENCES, FACT_REFERENCES, LEGACY_FACT_REFERENCES, reference_over_delivered, reference_sql
 
 from tests import duck
 
@@ -104,10 +104,17 @@ def test_every_legacy_reference_is_checked():
     assert set(LEGACY) == set(LEGACY_FACT_REFERENCES)
 
 
-@pytest.mark.parametrize("name", sorted(LEGACY))
-def test_legacy_matches_reference(spark, data_root, name):
+BOTH = {"routing_history": checks.routing_history}
+
+
+def test_every_reference_over_both_facts_is_checked():
+    assert set(BOTH) == set(BOTH_FACTS_REFERENCES)
+
+
+@pytest.mark.parametrize("name", sorted(LEGACY | BOTH))
+def test_delivered_tables_match_reference(spark, data_root, name):
     folder = os.path.join(data_root, "sf0.01")
-    jobs = LEGACY
+    jobs = LEGACY | BOTH
     got = duck.rows(jobs[name](spark, folder).collect())
     expected = duck.rows(duck.connect(folder).execute(reference_over_delivered(name)).fetchall())
     assert len(got) == len(expected)

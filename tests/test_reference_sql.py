@@ -10,7 +10,7 @@ import pytest
 
 from feedledger.plans import checks, conforming, publishing
 from feedledger.plans.sql import (
-    FACT_REFERENCES, LEGACY_FACT_REFERENCES, LEGACY_PROVIDER_REFERENCES, PIPELINE_REFERENCES, PROVIDER_REFERENCES,
+    BOTH_FACTS_REFERENCES, FACT_REFERENCES, LEGACY_FACT_REFERENCES, LEGACY_PROVIDER_REFERENCES, PIPELINE_REFERENCES, PROVIDER_REFERENCES,
     STREAM_FACT_REFERENCES, available, reference_sql,
 )
 
@@ -35,6 +35,7 @@ JOBS = {
     "repair_durations": conforming.repair_durations,
     "before_after_cleansing": checks.before_after_cleansing,
     "delivery_fault_report": checks.delivery_fault_report,
+    "suggest_site_keys": conforming.suggest_site_keys,
 }
 
 
@@ -45,7 +46,7 @@ def _rows(records):
 def test_every_reference_is_tested():
     assert set(available()) == (set(JOBS) | set(FACT_REFERENCES) | set(PROVIDER_REFERENCES)
                                 | set(LEGACY_FACT_REFERENCES) | set(LEGACY_PROVIDER_REFERENCES)
-                                | set(PIPELINE_REFERENCES) | set(STREAM_FACT_REFERENCES))
+                                | set(PIPELINE_REFERENCES) | set(BOTH_FACTS_REFERENCES) | set(STREAM_FACT_REFERENCES))
 
 
 @pytest.mark.parametrize("name", ["load_audit", "export_feed_csv"])
