@@ -22,6 +22,7 @@ from feedledger.operators.merge import merge_transactions
 from feedledger.plans.ledger import Ledger
 from feedledger.session import pin_utc, run_dir
 from feedledger.sources.csv_feeds import exact_headers, file_line_counts, read_raw_feed, write_feed_files
+from feedledger.sources.feed_lines import ACCEPTED, accepted_rows, judged_lines
 from feedledger.sources.months import NO_MONTH, MonthTable, months_of
 from feedledger.sources.tables import REFERENCE_TABLES, Tables
 from feedledger.sources.warehouse import Warehouse
@@ -149,6 +150,28 @@ def land_feeds(spark: SparkSession, sources: Mapping[FeedSpec, str], site_map_pa
     ])
 
 
+def land_good_lines(spark: SparkSession, sources: Mapping[FeedSpec, str], warehouse: Warehouse) -> DataFrame:
+    """Land feed files without stopping at bad lines.
+
+    Good lines become the raw tables.  Bad ones go to ``audit.rejected_lines``
+    with their full text, file and reason, so they can be sent back or
+    mended.  Returns (provider, _source_file, outcome, lines), counted from
+    the written tables.
+    """
+    pin_utc(spark)
+    loaded_at = F.current_timestamp()
+    counts, rejected = [], []
+    for spec, path in sources.items():
+        judged = judged_lines(spark, path, spec.columns)
+        landed = warehouse.publish(accepted_rows(judged, spec.columns).withColumn("_ingested_at", loaded_at), RAW, spec.raw_table)
+        counts.append(landed.select(F.lit(spec.provider).alias("provider"), "_source_file", F.lit(ACCEPTED).alias("outcome")))
+        rejected.append(judged.where(F.col("outcome") != ACCEPTED).select(
+            F.lit(spec.provider).alias("provider"), "_source_file", "outcome", "line", loaded_at.alias("_ingested_at")))
+    set_aside = warehouse.publish(_union(rejected), AUDIT, "rejected_lines")
+    counts.append(set_aside.select("provider", "_source_file", "outcome"))
+    return _union(counts).groupBy("provider", "_source_file", "outcome").agg(F.count(F.lit(1)).alias("lines"))
+
+
 def raw_tables_as_delivered(warehouse: Warehouse, specs=CURRENT_FEEDS) -> dict[str, DataFrame]:
     """Landed raw tables under the delivered table names, for a Ledger."""
     tables = {spec.table: warehouse.table(RAW, spec.raw_table) for spec in specs}
