@@ -101,7 +101,7 @@ def add_fingerprints(docs: DataFrame) -> DataFrame:
 
 
 def with_successors(docs: DataFrame, bands: int) -> DataFrame:
-    """Rows of (band, guest, doc_id, text), dealt by band and sorted by id in each.
+    """Rows of (band, guest, doc_id, text), each band in a task of its own and sorted by id.
 
     Bands are ranges of doc_id.  The first document of every band is also sent,
     as a guest, to the band before it, and that of the first band to the last,
@@ -135,7 +135,7 @@ def with_successors(docs: DataFrame, bands: int) -> DataFrame:
             yield from sent.combine_chunks().to_batches()
 
     sent = rows.mapInArrow(send, "band int, guest boolean, doc_id long, unnamed boolean, text string")
-    return sent.repartition(bands, "band").sortWithinPartitions("band", "guest", "doc_id", F.octet_length("text"), F.xxhash64("text"))
+    return sent.repartitionById(bands, "band").sortWithinPartitions("band", "guest", "doc_id", F.octet_length("text"), F.xxhash64("text"))
 
 
 REPORT_SCHEMA = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
