@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedledger.operators.dedupe import dedupe_earliest
 from feedledger.plans import publishing as pub
+from feedledger.plans import reporting
 from feedledger.session import run_dir
 from feedledger.sources.months import MONTH, MonthTable
 from feedledger.sources.tables import Tables
@@ -96,3 +97,13 @@ def test_kept_row_does_not_follow_the_landing_order(spark):
     rows = rows.withColumns({c: F.lit("x") for c in columns}).withColumn("_ingested_at", F.timestamp_seconds("day"))
     kept = dedupe_earliest(rows, PARKTECH_FEED, by_load_time=False).collect()
     assert sorted((r[PARKTECH_FEED.id_column] or "", r["_source_file"]) for r in kept) == [("", "a.csv"), ("", "a.csv"), ("a", "a.csv")]
+
+
+def test_legacy_marts_are_the_reports_however_often_they_are_built(spark, small_folder):
+    warehouse = Warehouse(spark, run_dir(spark, "marts"), prefix="legacy_marts_")
+    for _ in range(2):
+        built = {r.mart: r.row_count for r in pub.legacy_build_reporting_marts(spark, small_folder, warehouse).collect()}
+    assert set(built) == set(pub.LEGACY_MARTS)
+    for name in ("legacy_revenue_by_site", "legacy_monthly_summary"):
+        report = getattr(reporting, name)(spark, small_folder)
+        assert same(warehouse.table(pub.REPORTING, name), report) and report.count() == built[name]

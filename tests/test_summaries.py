@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedledger.operators import summaries
+from feedledger.plans import reporting
+from feedledger.plans.ledger import Ledger
 
 START = date(2026, 1, 20)
 
@@ -57,3 +59,15 @@ def test_stay_percentiles_keep_their_rank(txns):
             value = found[key][name]
             assert value in stays
             assert bisect_left(stays, value) / len(stays) <= rank + 0.01 and bisect_right(stays, value) / len(stays) >= rank - 0.01
+
+
+def test_monthly_plate_estimates_are_near_the_exact_counts(spark, small_folder):
+    transactions = Ledger(spark, small_folder).transactions()
+    exact = {(r[0], r[1]): r for r in transactions.groupBy(
+        F.date_format("transaction_time", "yyyy-MM"), "canonical_site_id").agg(
+        F.count_distinct("vrm").alias("plates"), F.count(F.lit(1)).alias("n")).collect()}
+    estimates = reporting.approx_unique_plates_by_site(spark, small_folder).collect()
+    assert len(estimates) == len(exact)
+    for r in estimates:
+        truth = exact[r.month_label, r.canonical_site_id]
+        assert r.exact_rows == truth.n and abs(r.approx_unique_vrms - truth.plates) <= max(1, 0.05 * truth.plates)
