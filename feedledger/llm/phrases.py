@@ -116,7 +116,8 @@ def count_segment(segment: bytes, lang: str, since: np.ndarray, step: int, shard
             # the phrase without its last word and the one without its first word stand side by side
             reached = since[slots(phrases, lang, len(since))]
             pairs = np.flatnonzero((np.diff(places) == 1) & (reached[1:] <= step) & (reached[:-1] <= step))
-            starts = np.maximum(reached[pairs], reached[pairs + 1]).astype(np.int64)
+            # a shared slot may tell too early a step; no phrase starts before the shorter ones within it
+            starts = np.maximum(np.maximum(starts[pairs], starts[pairs + 1]), np.maximum(reached[pairs], reached[pairs + 1]))
             places = places[pairs]
             phrases = longer(phrases[pairs], single[places + n - 1])
         counted = np.flatnonzero(starts + shards > step)

@@ -68,5 +68,17 @@ def test_few_slots_change_no_count(spark):
     assert want and sorted(map(tuple, few.collect())) == want
 
 
+def test_phrases_of_rare_words_are_counted_in_whole(spark):
+    """Their shorter phrases reach the threshold late, and often share a slot with one that did so early."""
+    rng = random.Random(8)
+    words = [f"w{k}" for k in range(60)]
+    rows = [(" ".join(rng.choice(words[:8]) for _ in range(40)), "en", "x", "y") for _ in range(100)]
+    rows += [(" ".join([word] * 7), "en", "x", "y") for word in words[8:] for _ in range(5)]
+    rng.shuffle(rows)
+    seen = Counter(" ".join(text.split()[i:i + n]) for text, *_ in rows for n in range(1, 6) for i in range(len(text.split()) - n + 1))
+    got = phrases.count_phrases(spark.createDataFrame(rows, SCHEMA), least=13, slot_bits=8).where("words > 0")
+    assert {r.phrase: r.seen for r in got.collect()} == {phrase: n for phrase, n in seen.items() if n >= 13}
+
+
 def test_no_rows(spark):
     assert phrases.collocations(spark.createDataFrame([], SCHEMA)).count() == 0
