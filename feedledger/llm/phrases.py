@@ -34,6 +34,8 @@ NEVER = 255
 #: Bytes of text whose words a task holds at once, and words whose numbers it remembers.
 SEGMENT = 8 << 20
 REMEMBERED_WORDS = 500_000
+#: Phrases that a task hands on at once.
+TOGETHER = 50_000
 NO_LANGUAGE = "und"
 
 BREAK = b"."
@@ -97,19 +99,36 @@ def segments(texts: list[bytes]) -> Iterator[bytes]:
         at = end + 1
 
 
+def cut_out(text: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> pa.StringArray:
+    """The parts of a text, given as bytes, that lie between these places."""
+    offsets = np.zeros(len(begins) + 1, np.int64)
+    np.cumsum(ends - begins, out=offsets[1:])
+    taken = text[np.repeat(begins - offsets[:-1], ends - begins) + np.arange(offsets[-1])]
+    return pa.StringArray.from_buffers(len(begins), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(taken))
+
+
 def count_segment(segment: bytes, lang: str, since: np.ndarray, step: int, shards: int, longest: int
-                  ) -> Iterator[tuple[int, int, list[bytes], np.ndarray]]:
+                  ) -> Iterator[tuple[int, int, pa.StringArray, np.ndarray]]:
     """(words, start, phrases, counts) of all phrases that are under way at ``step``.
 
     ``start`` is the step with which the counting of these phrases began.  The
     number of all words comes as the count of the empty phrase.
     """
-    words = segment.replace(BREAK, b" . ").split()
-    single = word_numbers(words)
+    spaced = segment.replace(BREAK, b" . ") + b" "
+    while b"  " in spaced:
+        spaced = spaced.replace(b"  ", b" ")
+    spaced = spaced.lstrip()
+    text = np.frombuffer(spaced, np.uint8)
+    ends = np.flatnonzero(text == ord(" "))
+    edges = np.append(0, ends + 1)
+    begins = edges[:-1]
+    words = pa.BinaryArray.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(spaced)])
+    words = words.dictionary_encode()  # each with the space behind it
+    single = word_numbers([word[:-1] for word in words.dictionary.to_pylist()])[words.indices.to_numpy()]
     places = np.flatnonzero(single)  # where a phrase begins that may be frequent
     phrases = single[places]
     if step < shards and len(places):
-        yield 0, 0, [b""], np.array([len(places)])
+        yield 0, 0, pa.array([""]), np.array([len(places)])
     starts = np.zeros(len(places), np.int64)
     for n in range(1, longest + 1):
         if n > 1:
@@ -124,9 +143,10 @@ def count_segment(segment: bytes, lang: str, since: np.ndarray, step: int, shard
         _, first, counts = np.unique(phrases[counted], return_index=True, return_counts=True)
         first = counted[first]
         for start in np.unique(starts[first]).tolist():
-            mine = starts[first] == start
-            texts = [b" ".join(words[at:at + n]) for at in places[first[mine]].tolist()]
-            yield n, start, texts, counts[mine]
+            mine = np.flatnonzero(starts[first] == start)
+            for some in np.split(mine, range(TOGETHER, len(mine), TOGETHER)):
+                at = places[first[some]]
+                yield n, start, cut_out(text, begins[at], ends[at + n - 1]), counts[some]
 
 
 COUNTS = "lang string, words int, start int, phrase string, seen long"
@@ -149,7 +169,7 @@ def count_shard(texts: DataFrame, shared: Broadcast, step: int, shards: int, lon
                         yield pa.RecordBatch.from_arrays(
                             [pa.repeat(lang, len(found)), pa.repeat(pa.scalar(n, pa.int32()), len(found)),
                              pa.repeat(pa.scalar(start, pa.int32()), len(found)),
-                             pa.array(found, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64())],
+                             found, pa.array(counts, pa.int64())],
                             names=["lang", "words", "start", "phrase", "seen"])
 
     return texts.select("lang", "text").mapInArrow(count, COUNTS)
