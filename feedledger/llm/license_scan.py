@@ -2,7 +2,9 @@
 
 A paragraph is turned into the set of its words and word pairs.  A multinomial logistic regression, trained on notices and on ordinary
 paragraphs of the corpus, predicts the licence family or ``unknown``.  How sure
-it must be is calibrated on ordinary paragraphs that it has not seen.  Last,
+it must be is calibrated on ordinary paragraphs that it has not seen.  Both use
+all ordinary paragraphs of the corpus that share words with a notice, as it is
+never asked about others.  Last,
 the paragraph is compared with the notices of the predicted family and counts
 only if it holds enough of one.
 
@@ -19,15 +21,16 @@ from math import ceil
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedledger.llm.license_notices import LOOK_ALIKES, NOT_IN, NOTICES
+from feedledger.session import run_dir
 
 UNKNOWN = "unknown"
 FEATURES = 1 << 14
-#: Ordinary paragraphs for training and calibration come from so many documents.
-SAMPLE_DOCUMENTS = 400
+#: What all ordinary paragraphs weigh together in training; an example of a notice weighs 1.
+ORDINARY_WEIGHT = 100.0
 #: The share of ordinary paragraphs that may look as sure as a notice.
 FALSE_ALARMS = 0.001
 #: The share of a notice's word pairs that a paragraph has to hold.
@@ -52,12 +55,6 @@ def with_features(paragraphs: DataFrame) -> DataFrame:
     return hashed.transform(tokens.withColumn("__grams", F.concat("__words", "__pairs"))).drop("__grams", "__words")
 
 
-def split_paragraphs(docs: DataFrame) -> DataFrame:
-    """One row for each line with any text: doc_id, its number from 0, and the line."""
-    lines = docs.select(F.col("doc_id").alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("position", "paragraph"))
-    return lines.where(F.trim("paragraph") != "")
-
-
 def notice_pairs(notice: str) -> list[str]:
     tokens = "".join(c if c.isalnum() else " " for c in notice.lower()).split()
     return [f"{a} {b}" for a, b in zip(tokens, tokens[1:], strict=False)]
@@ -78,7 +75,8 @@ def notice_candidates(docs: DataFrame) -> DataFrame:
     """Lines, alone and with those that follow, where the words of a notice occur.
 
     Returns doc_id, ``row`` (a number for the input row), position (the first
-    line's number from 0), paragraph, and ``before``, the line before it.
+    line's number from 0), paragraph, ``before`` (the line before it) and
+    ``whole``, whether the paragraph reaches as far as a notice might.
     """
     lines = F.split("text", "\n")
     stretches = F.transform(F.regexp_extract_all("text", F.lit(STRETCH), F.lit(1)), lambda stretch, k: F.struct(
@@ -90,7 +88,8 @@ def notice_candidates(docs: DataFrame) -> DataFrame:
     parts = F.split("stretch", "\n")
     growing = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.array_join(F.slice(parts, F.lit(1), n), "\n"))
     return (starts.where(F.size(known) >= FEWEST_PAIRS)
-            .select("doc_id", "row", "position", "before", F.explode(growing).alias("paragraph")))
+            .select("doc_id", "row", "position", "before", "stretch", F.explode(growing).alias("paragraph"))
+            .withColumn("whole", F.col("paragraph") == F.col("stretch")).drop("stretch"))
 
 
 def overlap(found: Column, notices: list[str]) -> Column:
@@ -127,26 +126,31 @@ def notice_variants(notice: str) -> list[str]:
     return [notice, f"Copyright 2020 The Authors. {notice}", " ".join(tokens[:part]), " ".join(tokens[-part:])]
 
 
-def train_classifier(docs: DataFrame) -> LicenseClassifier:
+def ordinary_paragraphs(candidates: DataFrame) -> DataFrame:
+    """The paragraphs of all texts in which nothing comes near a notice, with features and their ``half``."""
+    near = overlap(F.col("__pairs"), EVERY_NOTICE)
+    whole = with_features(candidates.where("whole").select("row", "paragraph")).withColumn("near", near)
+    text = Window.partitionBy("row")
+    return (whole.withColumn("nearest", F.max("near").over(text)).where(F.col("nearest") < LEAST_OVERLAP / 2)
+            .select("__features", F.pmod(F.xxhash64("paragraph"), F.lit(2)).alias("half")))
+
+
+def train_classifier(candidates: DataFrame) -> LicenseClassifier:
     """Learn the families from their notices and ``unknown`` from the corpus.
 
-    Paragraphs of a bounded sample of documents serve as ordinary text unless
-    they hold a notice: half of the documents for training, half to calibrate
-    how sure a prediction must be.
+    ``candidates`` are those of :func:`notice_candidates`.  All of them that
+    are ordinary text are used: half for training, half to calibrate how sure a
+    prediction must be.  Equal paragraphs are in the same half.
     """
-    spark = docs.sparkSession
+    spark = candidates.sparkSession
     families = list(NOTICES)
     rows = [(v, float(k + 1), 1.0) for k, f in enumerate(families) for n in NOTICES[f] for v in notice_variants(n)]
     rows += [(text, 0.0, 1.0) for text in LOOK_ALIKES]
     notices = with_features(spark.createDataFrame(rows, "paragraph string, label double, weight double").coalesce(1))
-    # the sample is drawn by id and hash alone; only the texts that it names are moved
-    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("hash")).where(F.length("text") > 0)
-    drawn = texts.select("doc_id", "hash").orderBy(F.xxhash64(F.lit(7), "doc_id"), "doc_id", "hash").limit(SAMPLE_DOCUMENTS)
-    chosen = texts.join(F.broadcast(drawn.distinct()), ["doc_id", "hash"]).dropDuplicates(["doc_id", "hash"])
-    ordinary = (with_features(split_paragraphs(chosen)).where(overlap(F.col("__pairs"), EVERY_NOTICE) < LEAST_OVERLAP / 2)
-                .withColumn("half", F.pmod(F.xxhash64("doc_id"), F.lit(2))).coalesce(1).persist())
+    ordinary = ordinary_paragraphs(candidates).persist()
+    weight = ORDINARY_WEIGHT / max(1, ordinary.where("half = 0").count())
     training = notices.select("__features", "label", "weight").unionByName(
-        ordinary.where("half = 0").select("__features", F.lit(0.0).alias("label"), F.lit(0.1).alias("weight"))).coalesce(1).persist()
+        ordinary.where("half = 0").select("__features", F.lit(0.0).alias("label"), F.lit(weight).alias("weight"))).persist()
     regression = LogisticRegression(
         featuresCol="__features", labelCol="label", weightCol="weight", family="multinomial", regParam=0.001, maxIter=40,
         probabilityCol="__probability", rawPredictionCol="__raw")
@@ -185,8 +189,12 @@ def find_licenses(docs: DataFrame, classifier: LicenseClassifier | None = None)
     wrong family.  Texts that are NULL
     or empty have no paragraphs; repeated rows give repeated results.
     """
-    classifier = classifier or train_classifier(docs)
-    found = classifier.predict(with_features(notice_candidates(docs))).where(F.col("family") != UNKNOWN)
+    path = f"{run_dir(docs.sparkSession, 'licenses')}/candidates"
+    candidates = notice_candidates(docs)
+    candidates.write.parquet(path)
+    candidates = docs.sparkSession.read.schema(candidates.schema).parquet(path)
+    classifier = classifier or train_classifier(candidates)
+    found = classifier.predict(with_features(candidates)).where(F.col("family") != UNKNOWN)
     found = found.withColumn("overlap", family_overlap(F.col("__pairs"))).where(
         (F.col("overlap") >= LEAST_OVERLAP) & ~names_another(F.col("paragraph")))
     # a notice is told where it begins: not a line earlier, and not a line later

@@ -280,6 +280,13 @@ def test_license_families_are_told_apart(spark, odd):
     assert found == {(0, "MIT", 1), (1, "CC-BY-NC", 0)}
 
 
+def test_ordinary_text_of_every_document_trains_the_license_classifier(spark):
+    line = "Read the terms of the GNU General Public transport card number {}."
+    docs = documents(spark, [*[line.format(k) for k in range(900)], "Released under the MIT License.\n\n" + line, "plain words"])
+    ordinary = license_scan.ordinary_paragraphs(license_scan.notice_candidates(docs))
+    assert ordinary.count() == 900  # none from the text with a notice
+
+
 def test_similar_licenses_are_not_mixed_up(spark):
     general = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} General Public "
                "License as published by the Free Software Foundation.")
