@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
+#: Published tables are read far oftener than written, and take up most of the disk.
+COMPRESSION = "zstd"
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet", prefix: str = ""):
         self.spark = spark
@@ -34,7 +38,8 @@ class Warehouse:
                 partition_by: Sequence[str] | None = None) -> DataFrame:
         """Replace table ``layer.name`` with ``df``; return the published table."""
         ns = self.namespace(layer)
-        writer = df.write.format(self.fmt).option("path", self.path(layer, name)).mode("overwrite")
+        writer = (df.write.format(self.fmt).option("compression", COMPRESSION)
+                  .option("path", self.path(layer, name)).mode("overwrite"))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(f"`{ns}`.`{name}`")
