@@ -32,8 +32,8 @@ SHARDS = 2
 SLOT_BITS = 24
 NEVER = 255
 #: Bytes of text whose words a task holds at once, and words whose numbers it remembers.
-SEGMENT = 8 << 20
-REMEMBERED_WORDS = 500_000
+SEGMENT = 2 << 20
+REMEMBERED_WORDS = 200_000
 #: Phrases that a task hands on at once.
 TOGETHER = 50_000
 NO_LANGUAGE = "und"
@@ -83,6 +83,21 @@ def slots(phrases: np.ndarray, lang: str, size: int) -> np.ndarray:
     return (longer(phrases, own) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(65 - size.bit_length())).astype(np.int64)
 
 
+def texts_by_language(batch: pa.RecordBatch, size: int) -> Iterator[tuple[str, list[bytes]]]:
+    """The plain texts of a batch in lists of one language, each handed on once it holds ``size`` bytes."""
+    held: dict[str, list[bytes]] = {}
+    sizes: dict[str, int] = {}
+    for lang, text in zip(batch.column("lang"), batch.column("text").cast(pa.binary()), strict=True):
+        lang = lang.as_py()
+        held.setdefault(lang, []).append(text.as_py().translate(PLAIN))
+        sizes[lang] = sizes.get(lang, 0) + len(held[lang][-1])
+        if sizes[lang] >= size:
+            sizes[lang] = 0
+            yield lang, held.pop(lang)
+    while held:
+        yield held.popitem()
+
+
 def segments(texts: list[bytes]) -> Iterator[bytes]:
     """All texts with breaks between them, cut at breaks into parts of about SEGMENT bytes."""
     joined = BREAK.join(texts)
@@ -160,10 +175,7 @@ def count_shard(texts: DataFrame, shared: Broadcast, step: int, shards: int, lon
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         since = np.frombuffer(zlib.decompress(shared.value), np.uint8)
         for batch in batches:
-            by_lang: dict[str, list[bytes]] = {}
-            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.binary()), strict=True):
-                by_lang.setdefault(lang, []).append(text.as_py().translate(PLAIN))
-            for lang, held in by_lang.items():
+            for lang, held in texts_by_language(batch, SEGMENT):
                 for segment in segments(held):
                     for n, start, found, counts in count_segment(segment, lang, since, step, shards, longest):
                         yield pa.RecordBatch.from_arrays(

@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
+
 from feedledger.llm import phrases
 
 SCHEMA = "text string, lang string, phrase string, shard string"
@@ -82,3 +84,12 @@ def test_phrases_of_rare_words_are_counted_in_whole(spark):
 
 def test_no_rows(spark):
     assert phrases.collocations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_a_task_holds_few_texts_at_once():
+    rows = [("en" if k % 3 else "de", f"Text {k}, made up") for k in range(1000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows, strict=True)], names=["lang", "text"])
+    parts = list(phrases.texts_by_language(batch, 500))
+    assert max(sum(map(len, texts)) for _, texts in parts) < 500 + 20
+    assert sorted((lang, text) for lang, texts in parts for text in texts) == sorted(
+        (lang, text.lower().replace(",", ".").encode()) for lang, text in rows)
