@@ -25,7 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedledger.session import run_dir
+from feedledger.session import brief_shuffles, run_dir
 
 SHARDS = 2
 #: The table has 2 ** SLOT_BITS slots of one byte, and every task holds it.
@@ -122,6 +122,14 @@ def cut_out(text: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> pa.String
     return pa.StringArray.from_buffers(len(begins), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(taken))
 
 
+def count_equal(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of one of each different value, and how often each occurs."""
+    order = np.argsort(values)
+    values = values[order]
+    edges = np.flatnonzero(np.append(True, values[1:] != values[:-1])[:len(values)])
+    return order[edges], np.diff(np.append(edges, len(values)))
+
+
 def count_segment(segment: bytes, lang: str, since: np.ndarray, step: int, shards: int, longest: int
                   ) -> Iterator[tuple[int, int, pa.StringArray, np.ndarray]]:
     """(words, start, phrases, counts) of all phrases that are under way at ``step``.
@@ -139,7 +147,8 @@ def count_segment(segment: bytes, lang: str, since: np.ndarray, step: int, shard
     begins = edges[:-1]
     words = pa.BinaryArray.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(spaced)])
     words = words.dictionary_encode()  # each with the space behind it
-    single = word_numbers([word[:-1] for word in words.dictionary.to_pylist()])[words.indices.to_numpy()]
+    different = words.dictionary.buffers()[2].to_pybytes().split(b" ")[:len(words.dictionary)]
+    single = word_numbers(different)[words.indices.to_numpy()]
     places = np.flatnonzero(single)  # where a phrase begins that may be frequent
     phrases = single[places]
     if step < shards and len(places):
@@ -155,7 +164,7 @@ def count_segment(segment: bytes, lang: str, since: np.ndarray, step: int, shard
             places = places[pairs]
             phrases = longer(phrases[pairs], single[places + n - 1])
         counted = np.flatnonzero(starts + shards > step)
-        _, first, counts = np.unique(phrases[counted], return_index=True, return_counts=True)
+        first, counts = count_equal(phrases[counted])
         first = counted[first]
         for start in np.unique(starts[first]).tolist():
             mine = np.flatnonzero(starts[first] == start)
@@ -216,7 +225,7 @@ def count_phrases(docs: DataFrame, longest: int = 5, least: int = 100, shards: i
     root = run_dir(spark, "phrases")
     texts = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text").where("text is not null")
     (texts.withColumn("shard", F.monotonically_increasing_id() % shards)
-     .write.partitionBy("shard").parquet(f"{root}/texts"))
+     .write.option("compression", "zstd").partitionBy("shard").parquet(f"{root}/texts"))
     dealt = spark.read.schema("lang string, text string, shard int").parquet(f"{root}/texts")
 
     since = np.full(1 << slot_bits, NEVER, np.uint8)
@@ -229,12 +238,14 @@ def count_phrases(docs: DataFrame, longest: int = 5, least: int = 100, shards: i
         if under_way is not None:
             rows = rows.unionByName(under_way.withColumn("fresh", F.lit(0).cast("long")))
         path = f"{root}/counts/{step}"
-        rows.groupBy("lang", "words", "start", "phrase").agg(F.sum("seen").alias("seen"), F.sum("fresh").alias("fresh")
-                                                             ).write.parquet(path)
-        shared.destroy()
-        counted = spark.read.schema(f"{COUNTS}, fresh long").parquet(path)
         frequent = F.col("seen") >= least
         step += 1
+        # a rare phrase is of no more use once its circle is full
+        with brief_shuffles(spark):
+            (rows.groupBy("lang", "words", "start", "phrase").agg(F.sum("seen").alias("seen"), F.sum("fresh").alias("fresh"))
+             .where((F.col("start") + shards > step) | frequent).write.option("compression", "zstd").parquet(path))
+        shared.destroy()
+        counted = spark.read.schema(f"{COUNTS}, fresh long").parquet(path)
         # this step was the last one of the phrases that began a circle ago
         finished.append(counted.where((F.col("start") + shards == step) & frequent))
         under_way = counted.where(F.col("start") + shards > step).drop("fresh")

@@ -93,3 +93,15 @@ def test_a_task_holds_few_texts_at_once():
     assert max(sum(map(len, texts)) for _, texts in parts) < 500 + 20
     assert sorted((lang, text) for lang, texts in parts for text in texts) == sorted(
         (lang, text.lower().replace(",", ".").encode()) for lang, text in rows)
+
+
+def test_rare_phrases_are_dropped_once_counted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(phrases, "run_dir", lambda *_: str(tmp_path))
+    rng = random.Random(9)
+    rows = [(" ".join(rng.choice("abcdefgh") for _ in range(50)), "en", "x", "y") for _ in range(40)]
+    phrases.count_phrases(spark.createDataFrame(rows, SCHEMA), least=30, shards=2)
+    steps = sorted(int(path.name) for path in (tmp_path / "counts").iterdir())
+    assert len(steps) > 3
+    for step in steps:
+        done = spark.read.parquet(f"{tmp_path}/counts/{step}").where(f"start + 2 <= {step + 1}")
+        assert done.where("seen < 30").isEmpty()
