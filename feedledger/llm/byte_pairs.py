@@ -61,8 +61,8 @@ def split_pieces(text: str) -> list[str]:
     return (PIECES if plain else PIECES_WITH_NUMBERS).findall(text)
 
 
-#: Encoded pieces that a worker remembers before it starts anew.
-REMEMBERED_PIECES = 250_000
+#: Encoded pieces, and pairs of tokens, that a worker remembers before it starts anew.
+REMEMBERED_PIECES, REMEMBERED_PAIRS = 250_000, 250_000
 ID = np.dtype("<u4")
 
 
@@ -139,6 +139,8 @@ class BytePairs:
         """Whether merging the bytes of both tokens alone gives them back."""
         known = self.compatible.get((left, right))
         if known is None:
+            if len(self.compatible) >= REMEMBERED_PAIRS:
+                self.compatible.clear()
             known = self.compatible[left, right] = self.stay_apart(left, right)
         return known
 

@@ -13,8 +13,10 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-#: Texts are hashed together until they have this many bytes.
+#: Texts are sent on together until they have this many bytes.
 TOGETHER_BYTES = 2 << 20
+#: Texts are hashed together until they have this many, as that takes many times their size in memory.
+HASHED_BYTES = 1 << 18
 FACTOR = 0x9E3779B97F4A7C15
 MIX = np.uint64(0xD6E8FEB86659FD93)
 IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -43,18 +45,23 @@ def text_offsets(texts: pa.StringArray) -> np.ndarray:
     return np.frombuffer(texts.buffers()[1], kind, len(texts) + 1, kind.itemsize * texts.offset).astype(np.int64)
 
 
-def together(texts: pa.StringArray) -> Iterator[tuple[int, int]]:
-    """Ranges of rows whose texts have about TOGETHER_BYTES, one row at least."""
+def together(texts: pa.StringArray, size: int = TOGETHER_BYTES) -> Iterator[tuple[int, int]]:
+    """Ranges of rows whose texts have at most ``size`` bytes, or of one row with a longer text."""
     offsets = text_offsets(texts)
     start = 0
     while start < len(texts):
-        stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + TOGETHER_BYTES, side="right")) - 1)
+        stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + size, side="right")) - 1)
         yield start, stop
         start = stop
 
 
 def run_sets(texts: pa.StringArray, n: int) -> list[np.ndarray]:
     """The sorted set of 64-bit hashes of each text; none of them may be NULL."""
+    return [runs for start, stop in together(texts, HASHED_BYTES) for runs in hash_runs(texts.slice(start, stop - start), n)]
+
+
+def hash_runs(texts: pa.StringArray, n: int) -> list[np.ndarray]:
+    """The sets of texts that are hashed in one go."""
     offsets = text_offsets(texts)
     begin, end = int(offsets[0]), int(offsets[-1])
     if begin == end:
@@ -71,7 +78,7 @@ def run_sets(texts: pa.StringArray, n: int) -> list[np.ndarray]:
     ends[inner - 1] |= in_word[inner - 1]
     first, last = np.flatnonzero(begins), np.flatnonzero(ends)
 
-    up, down = powers(1 << max(1, int(len(raw)).bit_length()))
+    up, down = powers(1 << max(HASHED_BYTES, len(raw)).bit_length())
     sums = np.cumsum(LOWER[raw] * up[:len(raw)], dtype=np.uint64)
     before = np.where(first > 0, sums[first - 1], np.uint64(0))
     words = mixed((sums[last] - before) * down[first] + (last - first).astype(np.uint64))

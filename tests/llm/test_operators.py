@@ -5,13 +5,15 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from feedledger.llm import (
-    byte_pairs, chat_format, fingerprints, license_scan, mixing, overlap_join, private_data, sharding, toxicity, vector_search,
+    byte_pairs, chat_format, fingerprints, license_scan, mixing, overlap_join, private_data, sharding, toxicity, vector_search, word_runs,
 )
 from feedledger.llm.components import connected
 
@@ -104,6 +106,31 @@ def test_byte_pairs_equal_the_tokenizers_library(spark, odd):
     assert [pairs.decode(bytes(r.token_ids)).decode() for r in encoded] == [r.text or "" for r in encoded]
 
 
+def test_byte_pairs_forget_compared_tokens(monkeypatch):
+    pairs, fresh = (byte_pairs.BytePairs(byte_pairs.read_vocabulary()) for _ in range(2))
+    rng = random.Random(6)
+    text = " ".join("".join(rng.choices("abcdefgh", k=9)) for _ in range(500))
+    expected = fresh.encode(text)
+    monkeypatch.setattr(byte_pairs, "REMEMBERED_PAIRS", 50)
+    assert pairs.encode(text) == expected
+    assert len(pairs.compatible) <= 50 < len(fresh.compatible)
+
+
+def test_many_texts_are_hashed_in_little_memory():
+    rng = random.Random(7)
+    texts = pa.array([" ".join(rng.choices(["ab", "cde", "Fghi", "jklmn"], k=500)) for _ in range(900)])
+    alone = [word_runs.run_sets(texts.slice(k, 1), 5)[0] for k in range(len(texts))]
+    word_runs.powers.cache_clear()
+    tracemalloc.start()
+    try:
+        sets = word_runs.run_sets(texts, 5)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert all(np.array_equal(a, b) for a, b in zip(sets, alone, strict=True))
+    assert peak < 20 * texts.nbytes
+
+
 def brute_components(rows, n, percent):
     def runs(text):
         words = [w.lower() for w in re.findall(r"[^\x20\x09-\x0D]+", text or "")]
